@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.operators.greetings import PROCESSOR_GREETING
+from riverbed.session import ship_package
 
 
 class RecordAction(Protocol):
@@ -57,6 +58,7 @@ def foreach_record(df: DataFrame, action: RecordAction) -> None:
         finally:
             action.close(error)
 
+    ship_package(df.sparkSession)
     df.foreachPartition(run_partition)
 
 
@@ -64,6 +66,7 @@ def foreach_record_stream(
     df: DataFrame, action: RecordAction, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start a stream that runs ``action`` on every row of each micro-batch."""
+    ship_package(df.sparkSession)
     return (
         df.writeStream.foreach(action)
         .option("checkpointLocation", checkpoint)
@@ -141,6 +144,7 @@ def process_records(
             if close is not None:
                 close()
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

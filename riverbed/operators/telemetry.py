@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.jsonrows import json_object
+from riverbed.session import ship_package
 from riverbed.functions.telemetry import (
     FIELD_NAMES,
     FLOAT_FIELDS,
@@ -52,6 +53,7 @@ def decode_packets(df: DataFrame, packet_col: str = "packet", keep: Sequence[str
     )
     keep_fields = [df.schema[name] for name in keep]
     schema = T.StructType(keep_fields + telemetry_schema().fields)
+    ship_package(df.sparkSession)
     return cut.mapInArrow(_decoder(list(keep), "__packet"), schema)
 
 

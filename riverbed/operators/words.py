@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.encoding import long_to_bytes, utf8_bytes
 from riverbed.functions.text import word_tokens
+from riverbed.session import ship_package
 
 # Largest number of changelog rows generated from one array; hot words are cut
 # into chunks of this many counts that are spread over tasks.
@@ -53,14 +54,16 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def approx_distinct_words(df: DataFrame, text_col: str, rsd: float = 0.005) -> DataFrame:
-    """(distinct_words, tokens): HyperLogLog++ vocabulary size and the exact token count.
+def approx_distinct_words(df: DataFrame, text_col: str, lg_k: int = 16) -> DataFrame:
+    """(distinct_words, tokens): HLL sketch of the vocabulary size and the exact token count.
 
-    One pass with no shuffle of words: each task keeps a fixed-size sketch and
-    only the sketches are merged.
+    One pass with no shuffle of words: each task folds its tokens into a
+    fixed-size HyperLogLog sketch (2^lg_k buckets, about 64 KB at the default)
+    and only the sketches are merged. The relative standard error is about
+    1.04 / sqrt(2^lg_k), 0.4% at the default.
     """
     return words(df, text_col).agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words"),
         F.count(F.lit(1)).alias("tokens"),
     )
 
@@ -103,6 +106,7 @@ def approx_top_words(df: DataFrame, text_col: str, k: int = 100, capacity: int =
     k estimates kept. Each estimate is at most N/(capacity+1) below the true
     count for N tokens in total, and never above it.
     """
+    ship_package(df.sparkSession)
     summaries = words(df, text_col).mapInArrow(_misra_gries(capacity), "word string, estimate bigint")
     merged = summaries.groupBy("word").agg(F.sum("estimate").alias("estimate"))
     return merged.orderBy(F.col("estimate").desc(), F.col("word").asc()).limit(k)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.session import ship_package
 from riverbed.operators.telemetry import decode_packets, json_messages, packet_rejects, telemetry_json
 from riverbed.sinks.topics import topic_layout, write_batch_dir
 from riverbed.sources.topics import RECORD_ID, dedupe_records
@@ -41,6 +42,7 @@ def start_telemetry_stream(
     Folders below ``out_dir``: ``decoded``, ``rejects``, ``archive`` (text) and
     ``topic`` (topic layout, when no Kafka options are given).
     """
+    ship_package(raw_stream.sparkSession)
     packets = distinct_packets(raw_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
