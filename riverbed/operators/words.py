@@ -7,16 +7,13 @@ task before the single shuffle on ``word``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.encoding import long_to_bytes, utf8_bytes
 from riverbed.functions.text import word_tokens
-from riverbed.session import ship_package
 
 # Largest number of changelog rows generated from one array; hot words are cut
 # into chunks of this many counts that are spread over tasks.
@@ -68,48 +65,22 @@ def approx_distinct_words(df: DataFrame, text_col: str, lg_k: int = 16) -> DataF
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary over Arrow batches of words.
-
-    Each batch is counted exactly and merged into the summary; when more than
-    ``capacity`` counters remain, the (capacity+1)-th largest count is
-    subtracted from all and non-positive counters are dropped. Counts are
-    never over-estimated and under-estimated by at most n/(capacity+1) for a
-    task that saw n tokens; summaries of different tasks add up.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            seen = batch.column(0).to_pandas().value_counts()
-            summary = summary.add(seen, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(summary.index.astype(object), pa.string()), pa.array(summary.values, pa.int64())],
-                names=["word", "estimate"],
-            )
-
-    return run
-
-
-def approx_top_words(df: DataFrame, text_col: str, k: int = 100, capacity: int = 10_000) -> DataFrame:
+def approx_top_words(df: DataFrame, text_col: str, k: int = 100, max_items: int = 65_536) -> DataFrame:
     """The most frequent words from one bounded-memory pass: (word, estimate).
 
-    Every task folds its tokens into a Misra-Gries summary of at most
-    ``capacity`` counters; summaries are summed per word (at most
-    tasks x capacity rows shuffled, independent of the data size) and the top
-    k estimates kept. Each estimate is at most N/(capacity+1) below the true
-    count for N tokens in total, and never above it.
+    Each task folds its tokens into a frequent-items sketch (Spark's
+    ``approx_top_k``); only the fixed-size sketches are merged, so nothing
+    proportional to the vocabulary is shuffled. Tracking ``max_items`` items
+    sizes the sketch map at 2^ceil(log2(max_items / 0.75)) entries (131,072 by
+    default), and the sketch bounds every estimate's error by 3.5 / map size
+    of the token count N, about N/37,000 by default.
     """
-    ship_package(df.sparkSession)
-    summaries = words(df, text_col).mapInArrow(_misra_gries(capacity), "word string, estimate bigint")
-    merged = summaries.groupBy("word").agg(F.sum("estimate").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("word").asc()).limit(k)
+    sketch = words(df, text_col).agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(max_items)).alias("top")
+    )
+    return sketch.select(F.explode("top").alias("e")).select(
+        F.col("e.item").alias("word"), F.col("e.count").cast("bigint").alias("estimate")
+    )
 
 
 def count_changelog(counts: DataFrame, chunk: int = CHANGELOG_CHUNK) -> DataFrame:

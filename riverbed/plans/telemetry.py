@@ -7,6 +7,7 @@ the lineage: a lost executor re-reads the table instead of re-decoding.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,15 +72,19 @@ def archive_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def telemetry_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode packets, quarantine rejects, publish JSON messages and archive JSON lines.
 
-    Result: (partition, offset, json) for every decoded packet, as rendered
-    once for both sinks.
+    The distinct packets are computed once and kept (memory, spilling to
+    disk; a lost block is recomputed) for the two tables written from them.
+    Result: (partition, offset, json) for every decoded packet, rendered from
+    the decoded table exactly as both sinks received it.
     """
     out = output_dir(spark, "telemetry-ingest-job", out_dir)
-    raw = read_packets(spark, tables_dir)
-    rejects_of(raw).write.parquet(f"{out}/rejects")
-    rendered = telemetry_json(_decoded_table(spark, tables_dir, out))
-    rendered.write.parquet(f"{out}/rendered")
-    rendered = spark.read.parquet(f"{out}/rendered")
+    unique = spread(read_packets(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects_of(unique).write.parquet(f"{out}/rejects")
+        decode_packets(unique).write.parquet(f"{out}/decoded")
+    finally:
+        unique.unpersist()
+    rendered = telemetry_json(spark.read.parquet(f"{out}/decoded"))
     publish(json_messages(rendered), f"{out}/{TELEMETRY_OUTPUT}", TELEMETRY_OUTPUT, header_cols=MESSAGE_HEADERS)
     append_lines(rendered, f"{out}/archive")
     return rendered
