@@ -28,6 +28,19 @@ def ip_prefix(line: Column | str) -> Column:
     return F.when(no_prefix, F.lit(None).cast("string")).otherwise(prefix)
 
 
+def ip_prefix_of_bytes(value: Column | str) -> Column:
+    """:func:`ip_prefix` of a UTF-8 payload, decoding only the prefix.
+
+    Equal to ``ip_prefix(decode_utf8(value))``: an ill-formed UTF-8 sequence
+    never swallows an ASCII space or dot, so the token and prefix boundaries
+    are the same in the raw bytes, and decoding a prefix that ends before one
+    of those bytes gives the same text as cutting the decoded line. Only the
+    few prefix bytes are validated instead of the whole line.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    return F.make_valid_utf8(ip_prefix(c.cast("string")))
+
+
 def on_blocklist(prefix: Column | str, entries=DEFAULT_BLOCKLIST) -> Column:
     """True when the prefix equals one of a fixed list of entries exactly."""
     c = F.col(prefix) if isinstance(prefix, str) else prefix

@@ -1,8 +1,11 @@
 """IP blocklist operators over log records.
 
-The fixed list compiles to an ``InSet`` predicate evaluated inside whole-stage
-code generation; there is no shuffle except the record de-duplication, which
-runs after the filter so only matching records are shuffled.
+The prefix is cut from the raw payload bytes and only the prefix is UTF-8
+validated, so the filter never decodes whole lines; kept lines are decoded
+after the filter. The fixed list compiles to an ``InSet`` predicate inside
+whole-stage code generation. The only shuffle is the de-duplication of
+re-delivered copies, which runs after the filter (or on the record ids and
+prefix alone), so only kept records, or a few bytes per record, are shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.iplog import DEFAULT_BLOCKLIST, ip_prefix, on_blocklist
+from riverbed.functions.iplog import DEFAULT_BLOCKLIST, ip_prefix, ip_prefix_of_bytes, on_blocklist
 from riverbed.functions.text import decode_utf8
 from riverbed.operators.joins import broadcast_if_small
 from riverbed.sources.topics import RECORD_ID, dedupe_records
@@ -22,26 +25,27 @@ from riverbed.sources.topics import RECORD_ID, dedupe_records
 BLOCKLIST_BROADCAST_ROWS = 1_000_000
 
 
-def _decoded_lines(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        *RECORD_ID, decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
+def _decoded(kept: DataFrame) -> DataFrame:
+    """(partition, offset, key, value) strings of raw kept records."""
+    return kept.select(
+        "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
     )
 
 
 def extract_ip_prefix(raw: DataFrame) -> DataFrame:
-    """(partition, offset, prefix): the first-octet text of every record, null when none."""
-    narrow = dedupe_records(raw.select(*RECORD_ID, "value"))
-    return narrow.select("partition", "offset", ip_prefix(decode_utf8("value")).alias("prefix"))
+    """(partition, offset, prefix): the first-octet text of every record, null when none.
 
+    Copies of a record have equal prefixes, so the prefix is computed first
+    and only (id, prefix) pairs are de-duplicated.
+    """
+    prefixes = raw.select(*RECORD_ID, ip_prefix_of_bytes("value").alias("prefix"))
+    return dedupe_records(prefixes).select("partition", "offset", "prefix")
 
-def filter_blocklisted(raw: DataFrame, entries: Sequence[str] = DEFAULT_BLOCKLIST) -> DataFrame:
-    """Records whose prefix is on a fixed list: (partition, offset, key, value), unchanged.
 
-    Filtering is row-local and copies of a record are identical, so the
-    filter runs first and only kept records take part in de-duplication.
-    """
-    kept = _decoded_lines(raw).where(on_blocklist(ip_prefix("value"), entries))
-    return dedupe_records(kept).select("partition", "offset", "key", "value")
+def filter_blocklisted(raw: DataFrame, entries: Sequence[str] = DEFAULT_BLOCKLIST) -> DataFrame:
+    """Records whose prefix is on a fixed list: (partition, offset, key, value), unchanged."""
+    kept = raw.select(*RECORD_ID, "key", "value").where(on_blocklist(ip_prefix_of_bytes("value"), entries))
+    return _decoded(dedupe_records(kept))
 
 
 def blocklist_prefixes(blocklist: DataFrame, prefix_col: str = "prefix") -> DataFrame:
@@ -53,30 +57,34 @@ def blocklist_prefixes(blocklist: DataFrame, prefix_col: str = "prefix") -> Data
     )
 
 
-def blocklist_semi_join(raw: DataFrame, blocklist: DataFrame, prefix_col: str = "prefix") -> DataFrame:
-    """Records whose prefix equals some blocklist entry: each record at most once.
+def _matching(raw: DataFrame, blocklist: DataFrame, prefix_col: str, columns: Sequence[str]) -> DataFrame:
+    """Raw records (ids, ``columns``, prefix) whose prefix equals a blocklist entry.
 
     A left semi join never repeats a record however many entries match it.
     The list is broadcast when its size is under a checked bound, otherwise
     both sides are shuffled on the prefix.
     """
     entries = broadcast_if_small(blocklist_prefixes(blocklist, prefix_col), BLOCKLIST_BROADCAST_ROWS)
-    lines = _decoded_lines(raw).withColumn("prefix", ip_prefix("value"))
-    kept = lines.join(entries, on="prefix", how="left_semi").drop("prefix")
-    return dedupe_records(kept).select("partition", "offset", "key", "value")
+    lines = raw.select(*RECORD_ID, *columns, ip_prefix_of_bytes("value").alias("prefix"))
+    return lines.join(entries, on="prefix", how="left_semi")
+
+
+def blocklist_semi_join(raw: DataFrame, blocklist: DataFrame, prefix_col: str = "prefix") -> DataFrame:
+    """Records whose prefix equals some blocklist entry: each record at most once."""
+    kept = _matching(raw, blocklist, prefix_col, ["key", "value"]).drop("prefix")
+    return _decoded(dedupe_records(kept))
 
 
 def blocklist_hits(raw: DataFrame, blocklist: DataFrame, prefix_col: str = "prefix") -> DataFrame:
     """(prefix, hits): records caught by each distinct blocklist entry, 0 for none.
 
-    Matching records are de-duplicated and counted per prefix (a tiny result),
-    then attached to every entry with an outer join so idle entries show 0.
+    Only (id, prefix) of matching records is de-duplicated and counted per
+    prefix (a result the size of the list), then attached to every entry with
+    an outer join so idle entries show 0.
     """
     entries = blocklist_prefixes(blocklist, prefix_col)
-    caught = blocklist_semi_join(raw, blocklist, prefix_col)
-    hits = caught.select(ip_prefix("value").alias("prefix")).groupBy("prefix").agg(
-        F.count(F.lit(1)).alias("hits")
-    )
+    caught = dedupe_records(_matching(raw, blocklist, prefix_col, []))
+    hits = caught.groupBy("prefix").agg(F.count(F.lit(1)).alias("hits"))
     return entries.join(hits, on="prefix", how="left").select(
         "prefix", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.encoding import long_to_bytes, utf8_bytes
-from riverbed.functions.text import word_tokens
+from riverbed.functions.text import with_tokens
 
 # Largest number of changelog rows generated from one array; hot words are cut
 # into chunks of this many counts that are spread over tasks.
@@ -22,14 +22,21 @@ CHANGELOG_CHUNK = 1 << 17
 
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per token: the ``keep`` columns, ``pos`` (0-based) and ``word``."""
-    return df.select(
-        *keep, F.posexplode(word_tokens(text_col)).alias("pos", "word")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    exploded = with_tokens(df, text_col, keep).select(
+        *keep, F.posexplode_outer("tokens").alias("pos", "word")
+    )
+    return exploded.where(F.col("word").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
 def words(df: DataFrame, text_col: str) -> DataFrame:
-    """One row per token with just the ``word`` column (no position)."""
-    return df.select(F.explode(word_tokens(text_col)).alias("word"))
+    """One row per token with just the ``word`` column (no position).
+
+    ``explode_outer`` plus a null check (tokens are never null) instead of
+    ``explode``: for ``explode`` the optimizer infers a non-empty-array filter
+    and pushes it down to the scan, which would tokenize every text twice.
+    """
+    exploded = with_tokens(df, text_col).select(F.explode_outer("tokens").alias("word"))
+    return exploded.where(F.col("word").isNotNull())
 
 
 def count_words(df: DataFrame, text_col: str) -> DataFrame:
@@ -105,9 +112,9 @@ def count_changelog(counts: DataFrame, chunk: int = CHANGELOG_CHUNK) -> DataFram
 
 def windowed_word_count(df: DataFrame, text_col: str, time_col: str, every: str = "1 hour") -> DataFrame:
     """(window_start, window_end, word, count): word counts per tumbling window of record time."""
-    tokens = df.select(
-        F.window(time_col, every).alias("w"), F.explode(word_tokens(text_col)).alias("word")
-    )
+    windowed = df.select(F.window(time_col, every).alias("w"), text_col)
+    tokens = with_tokens(windowed, text_col, keep=["w"]).select("w", F.explode_outer("tokens").alias("word"))
+    tokens = tokens.where(F.col("word").isNotNull())
     return tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),

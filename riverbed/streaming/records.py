@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riverbed.functions.iplog import ip_prefix
+from riverbed.functions.iplog import ip_prefix_of_bytes
 from riverbed.functions.text import decode_utf8
 from riverbed.operators.blocklist import blocklist_prefixes
 from riverbed.operators.greetings import GREETING, greeting
@@ -52,11 +52,11 @@ def blocklist_stream(raw_stream: DataFrame, blocklist: DataFrame, prefix_col: st
     Only matching record ids are kept as de-duplication state.
     """
     entries = broadcast_if_small(blocklist_prefixes(blocklist, prefix_col), BLOCKLIST_BROADCAST_ROWS)
-    lines = raw_stream.select(
-        *RECORD_ID, decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
-    ).withColumn("prefix", ip_prefix("value"))
-    kept = lines.join(entries, on="prefix", how="left_semi").drop("prefix")
-    return dedupe_records(kept).select("partition", "offset", "key", "value")
+    lines = raw_stream.select(*RECORD_ID, "key", "value", ip_prefix_of_bytes("value").alias("prefix"))
+    kept = dedupe_records(lines.join(entries, on="prefix", how="left_semi"))
+    return kept.select(
+        "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
+    )
 
 
 def start_blocklist_stream(

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbed.functions.encoding import bytes_to_long, long_to_bytes, utf8_bytes
-from riverbed.functions.text import decode_utf8, word_tokens
-from riverbed.operators.words import count_words
+from riverbed.functions.text import decode_utf8
+from riverbed.operators.words import count_words, words
 from riverbed.session import ship_package
 from riverbed.sinks.topics import write_batch_dir
 from riverbed.sources.topics import dedupe_records
@@ -135,7 +135,7 @@ def start_word_count_changelog(
     increase. Each batch lands in ``sink_dir/batch_id=N`` (replays overwrite).
     """
     ship_package(text_stream.sparkSession)
-    tokens = text_stream.select(F.explode(word_tokens(text_col)).alias("word"))
+    tokens = words(text_stream, text_col)
     changelog = tokens.groupBy("word").applyInPandasWithState(
         _changelog_state(chunk),
         outputStructType="word string, count bigint",

@@ -64,3 +64,18 @@ def test_tokens_and_changelog(spark, texts):
         top[r.word] = max(top.get(r.word, 0), r["count"])
     assert top == dict(want)
     assert len(log) == sum(want.values())
+
+
+BYTE_PARTS = st.sampled_from([b" ", b".", b"10", b"\xff", b"\xe2\x82", b"\xc3\xa9", b"\xed\xa0\x80", b"x", b"\t", b"\xf0\x9f"])
+
+
+@FAST
+@given(st.lists(st.lists(BYTE_PARTS, max_size=8).map(b"".join), min_size=1, max_size=40))
+def test_prefix_of_bytes_equals_prefix_of_decoded(spark, blobs):
+    from riverbed.functions.iplog import ip_prefix, ip_prefix_of_bytes
+    from riverbed.functions.text import decode_utf8
+
+    df = spark.createDataFrame([(bytearray(b),) for b in blobs], "v binary")
+    rows = df.select(ip_prefix_of_bytes("v").alias("a"), ip_prefix(decode_utf8("v")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert [r.b for r in rows] == [brute.prefix(brute.decode(b)) for b in blobs]
