@@ -28,7 +28,8 @@ def build_session(
 
     Adaptive query execution re-plans joins and coalesces shuffle partitions at
     run time; skew-join splitting handles hot keys; the RocksDB state store keeps
-    large streaming state (all-time word counts, de-duplication keys) off the heap.
+    large streaming state (all-time word counts, de-duplication keys) off the heap,
+    and its changelog checkpointing uploads only the changes of each micro-batch.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +41,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

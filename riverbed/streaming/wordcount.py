@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from riverbed.session import ship_package
 from riverbed.sinks.topics import write_batch_dir
 from riverbed.sources.topics import dedupe_records
 
-# Largest number of changelog rows emitted in one pandas frame by a word's state update.
+# Largest number of changelog rows emitted in one pandas frame by a state update.
 EMIT_CHUNK = 1 << 16
+# Number of hash buckets that hold the per-word totals of the changelog state.
+STATE_BUCKETS = 4096
 
 
 def topic_text(raw_stream: DataFrame) -> DataFrame:
@@ -98,20 +101,34 @@ def latest_counts(updates: DataFrame) -> DataFrame:
 
 
 def _changelog_state(chunk: int):
+    """State update for one word bucket: emit old+1 .. old+n for every word, in order.
+
+    The state of a bucket is its words' totals as two parallel arrays. The
+    batch's tokens are counted with pandas; rows are generated in slices of
+    at most ``chunk`` (a binary search over the running sums finds the word
+    and count of each output position), so a hot word never materializes
+    more than one slice at a time.
+    """
+
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        word = key[0]
-        previous = state.get[0] if state.exists else 0
-        seen = 0
-        for frame in frames:
-            seen += len(frame)
-        start = previous + 1
-        stop = previous + seen
-        while start <= stop:
-            end = min(stop, start + chunk - 1)
-            counts = pd.RangeIndex(start, end + 1).to_numpy(dtype="int64")
-            yield pd.DataFrame({"word": [word] * len(counts), "count": counts})
-            start = end + 1
-        state.update((stop,))
+        seen = pd.concat([f["word"] for f in frames], ignore_index=True).value_counts(sort=False)
+        if state.exists:
+            known_words, known_totals = state.get
+            totals = pd.Series(np.asarray(known_totals, dtype=np.int64), index=pd.Index(known_words, dtype=object))
+        else:
+            totals = pd.Series(dtype=np.int64)
+        before = totals.reindex(seen.index, fill_value=0).to_numpy(dtype=np.int64)
+        added = seen.to_numpy(dtype=np.int64)
+        names = seen.index.to_numpy(dtype=object)
+        ends = np.cumsum(added)
+        rows = int(ends[-1]) if len(ends) else 0
+        for first in range(0, rows, chunk):
+            pos = np.arange(first, min(rows, first + chunk))
+            word_at = np.searchsorted(ends, pos, side="right")
+            offset_in_word = pos - (ends[word_at] - added[word_at])
+            yield pd.DataFrame({"word": names[word_at], "count": before[word_at] + offset_in_word + 1})
+        totals = totals.add(seen, fill_value=0).astype(np.int64)
+        state.update((totals.index.tolist(), totals.to_numpy().tolist()))
 
     return update
 
@@ -125,21 +142,27 @@ def start_word_count_changelog(
     trigger: dict | None = None,
     chunk: int = EMIT_CHUNK,
     kafka_options: dict[str, str] | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Emit every successive count of every word, one row per token.
 
-    The per-word state holds one long. A micro-batch with n new tokens of a
-    word whose state is c emits (word, c+1) .. (word, c+n) in increasing order
-    from a single task, in frames of at most ``chunk`` rows, and stores c+n.
-    Batches are written in order, so a consumer sees each word's counts
-    increase. Each batch lands in ``sink_dir/batch_id=N`` (replays overwrite).
+    Words are hashed into ``buckets`` state groups, so the Python state
+    function runs once per touched bucket and micro-batch rather than once
+    per word. A micro-batch with n new tokens of a word whose total is c emits
+    (word, c+1) .. (word, c+n) consecutively and in increasing order, and
+    stores c+n. Batches are written in order, so a consumer sees each word's
+    counts increase. Each batch lands in ``sink_dir/batch_id=N`` (replays
+    overwrite). The bucket count is part of the state layout: keep it fixed
+    for a checkpoint, and size it so a bucket holds a few thousand words.
     """
     ship_package(text_stream.sparkSession)
-    tokens = words(text_stream, text_col)
-    changelog = tokens.groupBy("word").applyInPandasWithState(
+    tokens = words(text_stream, text_col).withColumn(
+        "bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))
+    )
+    changelog = tokens.groupBy("bucket").applyInPandasWithState(
         _changelog_state(chunk),
         outputStructType="word string, count bigint",
-        stateStructType="count bigint",
+        stateStructType="words array<string>, totals array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
