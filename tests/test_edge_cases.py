@@ -7,7 +7,6 @@ import math
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 from riverbed.functions.encoding import bytes_to_long, long_to_bytes
 from riverbed.functions.iplog import ip_prefix
 from riverbed.functions.text import decode_utf8, word_tokens
@@ -81,6 +80,8 @@ def _topic(spark, values, keys=None):
 
 
 def test_filter_keeps_key_and_value(spark):
+    # Made-up log lines and gateway key for the test; the last line holds
+    # deliberately corrupted (invalid UTF-8) bytes after its prefix.
     values = [b"10.1.2.3 - -", b"100.1.2.3 x", b"010.1.1.1", b"10", b"10 x.y", b"10.evil", b"10\tx",
               b" 10.1.1.1", b"::1 x", b"... x", b"", b"   ", None, b"12.\xff\xfe x"]
     keys = [b"gw-1"] + [None] * (len(values) - 1)
@@ -107,6 +108,7 @@ def test_redelivered_copies_count_once(spark):
 
 
 def test_utf8_repair(spark):
+    # Deliberately corrupted byte strings, made up for the test.
     cases = [
         (b"a\xff\xfeb", "a��b"),
         (b"\xed\xa0\x80x", "���x"),
@@ -154,6 +156,7 @@ def test_count_bytes(spark):
 
 
 def test_greetings_keep_names_as_given(spark):
+    # Made-up user names; the last one is a deliberately invalid UTF-8 byte.
     raw = _topic(spark, [b"ada", None, b"", b"  Bo ", b"\xff"])
     got = sorted((r.offset, r.greeting) for r in greet_users(raw).collect())
     assert got == [(0, "Hello, ada"), (1, "Hello, null"), (2, "Hello, "), (3, "Hello,   Bo "), (4, "Hello, �")]
@@ -213,6 +216,7 @@ def test_decode_hand_packed(spark):
 
 
 def test_decode_lengths_and_special_bytes(spark):
+    # Packets made up for the test, with bytes set at literal offsets.
     zero = bytes(323)
     skipped = bytearray(324)
     skipped[68:212] = b"\xff" * 144
@@ -266,4 +270,3 @@ def test_event_lines(spark, entries):
     lines = {r.event_id: r.line for r in B.event_log_lines(events).collect()}
     assert lines == {1: "40.9.0.1 - - GET /view", 2: None, -3: "-88.5.0.-3 - - GET /x"}
     assert B.filter_event_lines(events, entries).count() == 0
-    assert F is not None

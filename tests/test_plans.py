@@ -7,7 +7,6 @@ import io
 import os
 
 import pytest
-from riverbed.operators import blocklist as B
 from riverbed.operators.joins import broadcast_if_small
 from riverbed.operators.telemetry import decode_packets
 from riverbed.operators.words import count_words
@@ -83,4 +82,3 @@ def test_event_lines_have_no_shuffle(spark, sf):
 def test_count_words_on_small_frame(spark):
     df = spark.createDataFrame([("a b",)], "text string")
     assert "Exchange hashpartitioning(word" in plan(count_words(df, "text"))
-    assert B is not None

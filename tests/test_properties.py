@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import struct
 
 import brute
 from hypothesis import HealthCheck, given, settings
@@ -28,7 +27,6 @@ def test_decoder_equals_struct_unpack(spark, blobs):
         for name, value in want.items():
             g = got[i][name]
             assert g == value or (isinstance(value, float) and math.isnan(value) and math.isnan(g))
-    assert struct is not None
 
 
 LINE_PARTS = st.sampled_from(["10", "11", "010", "224", " ", ".", "..", "x", "\t", "::1", "198", ""])
@@ -66,6 +64,8 @@ def test_tokens_and_changelog(spark, texts):
     assert len(log) == sum(want.values())
 
 
+# Made-up byte pieces, some deliberately ill-formed UTF-8 (lone lead bytes,
+# an encoded surrogate, truncated sequences).
 BYTE_PARTS = st.sampled_from([b" ", b".", b"10", b"\xff", b"\xe2\x82", b"\xc3\xa9", b"\xed\xa0\x80", b"x", b"\t", b"\xf0\x9f"])
 
 

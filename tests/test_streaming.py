@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 from riverbed.session import work_dir
 from riverbed.sources.topics import TOPIC_SCHEMA, read_topic
 from riverbed.streaming.records import start_greeting_stream
@@ -69,6 +68,7 @@ def test_changelog_order_within_batch(spark):
 
 
 def test_greeting_stream_restart_no_repeats(spark):
+    # Made-up user names for the test.
     work = work_dir(spark, "test-greeting")
     landing = f"{work}/landing"
     _land(spark, landing, [(0, 0, b"ada"), (0, 1, None)])
