@@ -20,6 +20,7 @@ JOBS = {
     "approx_distinct_words": wordcount.approx_distinct_words,
     "approx_top_words": wordcount.approx_top_words,
     "windowed_word_count": wordcount.windowed_word_count,
+    "windowed_word_count_stream": wordcount.windowed_word_count_stream,
     "word_count_changelog": wordcount.word_count_changelog,
     "word_count_job": wordcount.word_count_job,
     "running_word_count": wordcount.running_word_count,
@@ -50,6 +51,7 @@ JOBS = {
     "telemetry_ingest_job": telemetry.telemetry_ingest_job,
     "decode_telemetry_stream": telemetry.decode_telemetry_stream,
     "telemetry_ingest_stream": telemetry.telemetry_ingest_stream,
+    "rig_summary": telemetry.rig_summary,
     "read_records": records.read_records,
     "publish_records": records.publish_records,
     "dedupe_redelivered_records": records.dedupe_redelivered_records,

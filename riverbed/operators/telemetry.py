@@ -80,6 +80,34 @@ def telemetry_json(decoded: DataFrame, keep: Sequence[str] = ("partition", "offs
     return decoded.select(*keep, json_object(FIELD_NAMES, FLOAT_FIELDS).alias("json"))
 
 
+def _finite(col: str):
+    c = F.col(col)
+    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def rig_report(decoded: DataFrame, rig_col: str = "rig") -> DataFrame:
+    """Per rig: packet counts, laps, best lap, speeds and distance from decoded packets.
+
+    Columns: rig, packets, race_on_packets (gameOn = 1), laps (distinct lap
+    numbers while racing), best_lap (smallest positive best-lap time), top_speed
+    (largest speed), mean_race_speed (mean speed while racing) and distance
+    (largest distance travelled). NaN and infinite readings are ignored. All
+    aggregates combine map-side, so a rig sending a large share of the
+    packets is reduced inside each task before the shuffle on the rig.
+    """
+    racing = F.col("gameOn") == F.lit(1)
+    speed_ok = _finite("speed")
+    return decoded.groupBy(F.col(rig_col).alias("rig")).agg(
+        F.count(F.lit(1)).alias("packets"),
+        F.count_if(racing).alias("race_on_packets"),
+        F.count_distinct(F.when(racing, F.col("lapNumber"))).alias("laps"),
+        F.min(F.when(_finite("bestLap") & (F.col("bestLap") > 0), F.col("bestLap"))).alias("best_lap"),
+        F.max(F.when(speed_ok, F.col("speed"))).alias("top_speed"),
+        F.avg(F.when(racing & speed_ok, F.col("speed"))).alias("mean_race_speed"),
+        F.max(F.when(_finite("travel"), F.col("travel"))).alias("distance"),
+    )
+
+
 def json_messages(rendered: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """(keep..., key, value): keyless topic messages carrying the UTF-8 JSON text."""
     return rendered.select(

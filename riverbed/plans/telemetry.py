@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.partitioning import spread
-from riverbed.operators.telemetry import decode_packets, json_messages, packet_rejects as rejects_of, telemetry_json
+from riverbed.functions.text import decode_utf8
+from riverbed.operators.telemetry import (
+    decode_packets,
+    json_messages,
+    packet_rejects as rejects_of,
+    rig_report,
+    telemetry_json,
+)
 from riverbed.plans.tables import PACKET_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir
 from riverbed.sinks.topics import append_lines, header_value, publish
-from riverbed.sources.topics import packets
+from riverbed.sources.topics import RECORD_ID, dedupe_records, packets
 from riverbed.streaming.telemetry import start_telemetry_stream
 
 MESSAGE_HEADERS = ("partition", "offset")
@@ -116,6 +123,15 @@ def fan_out(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     return topic.unionByName(archive)
 
 
+def rig_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rig (the packet key): packets, race-on packets, laps, best lap, speeds, distance."""
+    raw = load(spark, tables_dir, PACKET_TOPIC)
+    unique = dedupe_records(raw.select(*RECORD_ID, "key", "value")).select(
+        "partition", "offset", decode_utf8("key").alias("rig"), F.col("value").alias("packet")
+    )
+    return rig_report(decode_packets(spread(unique), keep=("partition", "offset", "rig")))
+
+
 def _run_stream(spark: SparkSession, tables_dir: str, out: str, **kwargs) -> None:
     start_telemetry_stream(
         load_stream(spark, tables_dir, PACKET_TOPIC), out, f"{out}/checkpoint", **kwargs

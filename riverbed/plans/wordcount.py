@@ -22,7 +22,9 @@ from riverbed.sinks.topics import publish
 from riverbed.sources.topics import unique_records
 from riverbed.streaming.wordcount import (
     latest_counts,
+    latest_window_counts,
     start_running_word_count,
+    start_windowed_word_count,
     start_word_count_changelog,
     topic_text,
 )
@@ -67,6 +69,22 @@ def windowed_word_count(spark: SparkSession, tables_dir: str, every: str = "1 ho
     return W.windowed_word_count(records, "value", "timestamp", every)
 
 
+def windowed_word_count_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, lateness: str = "6 hours"
+) -> DataFrame:
+    """Hourly topic word counts kept by a stream with a watermark; the latest count per window and word.
+
+    Records arriving more than ``lateness`` behind the newest record time are
+    left out; with a lateness longer than the data's disorder the result
+    equals :func:`windowed_word_count`.
+    """
+    out = output_dir(spark, "windowed-word-count-stream", out_dir)
+    start_windowed_word_count(
+        load_stream(spark, tables_dir, TEXT_TOPIC), f"{out}/counts", f"{out}/checkpoint", lateness=lateness
+    ).awaitTermination()
+    return latest_window_counts(spark.read.parquet(f"{out}/counts"))
+
+
 def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, count) rows 1..n for every word of the documents with total n."""
     return W.count_changelog(word_count(spark, tables_dir))

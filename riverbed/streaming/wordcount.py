@@ -1,9 +1,10 @@
-"""Streaming word counts: all-time running totals and the per-token changelog.
+"""Streaming word counts: all-time running totals, the per-token changelog and
+per-window counts.
 
-Both keep their state (the count per word, and for topic sources the ids of
-records already seen) in the state store of the checkpoint, so a stopped
-query restarts where it left off: no record is counted twice or lost, and
-counts never expire.
+All keep their state (the counts, and for topic sources the ids of records
+already seen) in the state store of the checkpoint, so a stopped query
+restarts where it left off: no record is counted twice or lost. All-time
+counts never expire; windowed counts release state behind a watermark.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbed.functions.encoding import bytes_to_long, long_to_bytes, utf8_bytes
 from riverbed.functions.text import decode_utf8
-from riverbed.operators.words import count_words, words
+from riverbed.operators.words import count_words, windowed_word_count, words
 from riverbed.session import ship_package
 from riverbed.sinks.topics import write_batch_dir
 from riverbed.sources.topics import dedupe_records
@@ -184,3 +185,50 @@ def start_word_count_changelog(
         .trigger(**_trigger(trigger))
         .start()
     )
+
+
+def start_windowed_word_count(
+    raw_stream: DataFrame,
+    sink_dir: str,
+    checkpoint: str,
+    every: str = "1 hour",
+    lateness: str = "6 hours",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Word counts per tumbling window of record time over a raw text-topic stream.
+
+    The watermark trails the latest record time by ``lateness``: records
+    older than that are dropped, and window and de-duplication state older
+    than that is released, so state stays bounded. Re-delivered copies carry
+    the same record time, so de-duplication within the watermark is exact for
+    every record that is counted. Update mode emits the new count of every
+    (window, word) that changed; each micro-batch lands in
+    ``sink_dir/batch_id=N``, and the latest row per (window, word) is current.
+    """
+    records = (
+        raw_stream.select("topic", "partition", "offset", "timestamp", "value")
+        .withWatermark("timestamp", lateness)
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    )
+    counts = windowed_word_count(
+        records.select("timestamp", decode_utf8("value").alias("value")), "value", "timestamp", every
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_dir(batch, sink_dir, batch_id)
+
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**_trigger(trigger))
+        .start()
+    )
+
+
+def latest_window_counts(updates: DataFrame) -> DataFrame:
+    """(window_start, window_end, word, count): the last emitted count per window and word."""
+    latest = updates.groupBy("window_start", "window_end", "word").agg(
+        F.max_by("count", "batch_id").alias("count")
+    )
+    return latest

@@ -90,3 +90,36 @@ def test_nan_speed_is_json_null(spark, tables, expected):
     job = {(r.partition, r.offset): r.json for r in telemetry.telemetry_ingest_job(spark, tables).collect()}
     for k in nan_keys:
         assert '"speed":null' in job[k]
+
+
+def test_rig_summary(spark, tables, packets):
+    groups = {}
+    for r in packets:
+        v = r["value"]
+        if v is None or len(v) < 323:
+            continue
+        rig = brute.decode(r["key"])
+        groups.setdefault(rig, []).append(brute.decode_packet(bytes(v)))
+
+    def finite(x):
+        return not (math.isnan(x) or math.isinf(x))
+
+    got = {r.rig: r for r in telemetry.rig_summary(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for rig, rows in groups.items():
+        g = got[rig]
+        racing = [p for p in rows if p["gameOn"] == 1]
+        assert g.packets == len(rows)
+        assert g.race_on_packets == len(racing)
+        assert g.laps == len({p["lapNumber"] for p in racing})
+        best = [p["bestLap"] for p in rows if finite(p["bestLap"]) and p["bestLap"] > 0]
+        assert g.best_lap == (min(best) if best else None)
+        speeds = [p["speed"] for p in rows if finite(p["speed"])]
+        assert g.top_speed == (max(speeds) if speeds else None)
+        race_speeds = [p["speed"] for p in racing if finite(p["speed"])]
+        if race_speeds:
+            assert math.isclose(g.mean_race_speed, sum(race_speeds) / len(race_speeds), rel_tol=1e-9, abs_tol=1e-9)
+        else:
+            assert g.mean_race_speed is None
+        travel = [p["travel"] for p in rows if finite(p["travel"])]
+        assert g.distance == (max(travel) if travel else None)

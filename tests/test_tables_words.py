@@ -90,3 +90,9 @@ def test_windowed_word_count(spark, tables):
         got[(r.window_start.replace(tzinfo=None), r.word)] = r["count"]
     want = {(k[0].replace(tzinfo=None), k[1]): v for k, v in want.items()}
     assert got == want
+
+
+def test_windowed_stream_equals_batch_with_long_lateness(spark, tables):
+    batch = {tuple(r) for r in wordcount.windowed_word_count(spark, tables).collect()}
+    streamed = {tuple(r) for r in wordcount.windowed_word_count_stream(spark, tables, lateness="3650 days").collect()}
+    assert streamed == batch
