@@ -270,3 +270,23 @@ def test_event_lines(spark, entries):
     lines = {r.event_id: r.line for r in B.event_log_lines(events).collect()}
     assert lines == {1: "40.9.0.1 - - GET /view", 2: None, -3: "-88.5.0.-3 - - GET /x"}
     assert B.filter_event_lines(events, entries).count() == 0
+
+
+def test_read_log_files_from_a_folder(spark):
+    import pyarrow.fs as pafs
+
+    from riverbed.session import work_dir
+    from riverbed.sources.logfiles import read_log_files
+
+    folder = work_dir(spark, "test-logs")
+    fs, base = pafs.FileSystem.from_uri(folder)
+    fs.create_dir(base + "/2026", recursive=True)
+    # Made-up access-log lines for the test.
+    for name, data in [("2026/a.log", b"10.0.0.1 - -\r\n11.0.0.2 x\rz"), ("b.log", b""), ("b.log.1", b"\n\n")]:
+        with fs.open_output_stream(f"{base}/{name}") as out:
+            out.write(data)
+    files = read_log_files(spark, folder)
+    assert set(files.columns) == {"path", "modified_at", "content"}
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.value) for r in log_lines(files).collect())
+    assert got == [("a.log", 1, "10.0.0.1 - -"), ("a.log", 2, "11.0.0.2 x"), ("a.log", 3, "z"),
+                   ("b.log.1", 1, ""), ("b.log.1", 2, "")]

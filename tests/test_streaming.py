@@ -93,3 +93,41 @@ def test_telemetry_stream_sinks_once(spark):
     assert [tuple(r)[:3] for r in spark.read.parquet(f"{work}/out/decoded").select("partition", "offset", "gameOn").collect()] == [(0, 0, 1)]
     assert [(r.offset, r.reason) for r in spark.read.parquet(f"{work}/out/rejects").collect()] == [(1, "short")]
     assert spark.read.parquet(f"{work}/out/topic").count() == 1
+
+
+def test_publish_stream_exactly_once_across_restart(spark):
+    from riverbed.sinks.topics import publish_stream
+    from riverbed.sources.topics import decode_records
+
+    work = work_dir(spark, "test-publish")
+    landing = f"{work}/landing"
+    _land(spark, landing, [(0, 0, b"one"), (0, 1, None)])
+    for wave in range(2):
+        if wave == 1:
+            _land(spark, landing, [(0, 2, b"tw\xc3\xb6")])
+        records = decode_records(read_topic(spark, landing, stream=True))
+        publish_stream(records, f"{work}/target", "copy", f"{work}/ck").awaitTermination()
+    got = sorted((None if r.value is None else bytes(r.value) for r in spark.read.parquet(f"{work}/target").collect()), key=repr)
+    assert got == sorted([b"one", None, "twö".encode()], key=repr)
+    assert {r.topic for r in spark.read.parquet(f"{work}/target").collect()} == {"copy"}
+
+
+def test_processor_on_a_stream(spark):
+    from riverbed.operators.hooks import GREETING_SCHEMA, GreetingProcessor, process_records
+    from riverbed.sources.topics import decode_records
+
+    work = work_dir(spark, "test-processor-stream")
+    landing = f"{work}/landing"
+    # Made-up user names for the test.
+    _land(spark, landing, [(0, 0, b"ada"), (0, 1, None)])
+    records = decode_records(read_topic(spark, landing, stream=True)).select("partition", "offset", "value")
+    (
+        process_records(records, GreetingProcessor, GREETING_SCHEMA)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/ck")
+        .trigger(availableNow=True)
+        .start(f"{work}/out")
+        .awaitTermination()
+    )
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(0, 0, "Processor) Hello, ada"), (0, 1, "Processor) Hello, null")]
