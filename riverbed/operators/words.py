@@ -18,6 +18,8 @@ from riverbed.functions.text import with_tokens
 # Largest number of changelog rows generated from one array; hot words are cut
 # into chunks of this many counts that are spread over tasks.
 CHANGELOG_CHUNK = 1 << 17
+# Changelog rows one task should emit; the task count follows from the total.
+CHANGELOG_ROWS_PER_TASK = 50_000_000
 
 
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,16 +92,29 @@ def approx_top_words(df: DataFrame, text_col: str, k: int = 100, max_items: int
     )
 
 
-def count_changelog(counts: DataFrame, chunk: int = CHANGELOG_CHUNK) -> DataFrame:
+def changelog_tasks(counts: DataFrame, rows_per_task: int = CHANGELOG_ROWS_PER_TASK) -> int:
+    """Tasks needed so that each emits about ``rows_per_task`` changelog rows.
+
+    Runs one small aggregate over ``counts``; pass materialized counts (a
+    written table or a checkpoint) so the counting is not repeated.
+    """
+    spark = counts.sparkSession
+    total = counts.agg(F.sum("count").alias("n")).collect()[0]["n"] or 0
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_task))
+
+
+def count_changelog(counts: DataFrame, chunk: int = CHANGELOG_CHUNK, tasks: int | None = None) -> DataFrame:
     """Every successive count of every word: (word, 1) .. (word, n) for total n.
 
     A word's range is cut into chunks of ``chunk`` counts and the chunks are
-    hash-spread over a fixed number of tasks before they are expanded, so a
-    word with billions of occurrences neither builds one giant array nor
-    lands in a single task. Rows of one chunk come out in increasing order.
+    hash-spread over ``tasks`` tasks (default: the shuffle partitions; size it
+    with :func:`changelog_tasks` for large inputs, since the output has one
+    row per token) before they are expanded, so a word with billions of
+    occurrences neither builds one giant array nor lands in a single task.
+    Rows of one chunk come out in increasing order.
     """
     spark = counts.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     last_chunk = F.floor((F.col("count") - 1) / F.lit(chunk)).cast("bigint")
     pieces = counts.where(F.col("count") > 0).select(
         "word", "count", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("chunk")

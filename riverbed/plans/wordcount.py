@@ -18,6 +18,7 @@ from riverbed.plans.tables import (
     load_stream,
     output_dir,
 )
+from riverbed.session import ensure_checkpoint_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.topics import unique_records
 from riverbed.streaming.wordcount import (
@@ -86,8 +87,15 @@ def windowed_word_count_stream(
 
 
 def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(word, count) rows 1..n for every word of the documents with total n."""
-    return W.count_changelog(word_count(spark, tables_dir))
+    """(word, count) rows 1..n for every word of the documents with total n.
+
+    The counts are checkpointed to the shared checkpoint folder (cutting the
+    lineage, so the tokenizing is not repeated) and their total sizes the
+    number of tasks that expand them.
+    """
+    ensure_checkpoint_dir(spark)
+    counts = word_count(spark, tables_dir).checkpoint()
+    return W.count_changelog(counts, tasks=W.changelog_tasks(counts))
 
 
 def topic_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,12 @@ from riverbed.session import ship_package
 from riverbed.sinks.topics import write_batch_dir
 from riverbed.sources.topics import dedupe_records
 
-# Largest number of changelog rows emitted in one pandas frame by a state update.
+# Largest count range in one row of the changelog state output; each range is
+# expanded to one row per count by the JVM, so no array exceeds this size.
 EMIT_CHUNK = 1 << 16
-# Number of hash buckets that hold the per-word totals of the changelog state.
-STATE_BUCKETS = 4096
+# Number of hash buckets that hold the per-word totals of the changelog state;
+# size it so that a bucket holds a few thousand words.
+STATE_BUCKETS = 1024
 
 
 def topic_text(raw_stream: DataFrame) -> DataFrame:
@@ -102,13 +104,14 @@ def latest_counts(updates: DataFrame) -> DataFrame:
 
 
 def _changelog_state(chunk: int):
-    """State update for one word bucket: emit old+1 .. old+n for every word, in order.
+    """State update for one word bucket: the new count ranges of its words.
 
     The state of a bucket is its words' totals as two parallel arrays. The
-    batch's tokens are counted with pandas; rows are generated in slices of
-    at most ``chunk`` (a binary search over the running sums finds the word
-    and count of each output position), so a hot word never materializes
-    more than one slice at a time.
+    batch's tokens are counted with pandas, and for a word with total c and n
+    new tokens the update returns the range (c+1, c+n), cut into pieces of at
+    most ``chunk`` counts and listed in increasing order. The ranges are
+    expanded to one row per count by the JVM, so Python handles a few rows
+    per word instead of one per token.
     """
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -120,14 +123,12 @@ def _changelog_state(chunk: int):
             totals = pd.Series(dtype=np.int64)
         before = totals.reindex(seen.index, fill_value=0).to_numpy(dtype=np.int64)
         added = seen.to_numpy(dtype=np.int64)
-        names = seen.index.to_numpy(dtype=object)
-        ends = np.cumsum(added)
-        rows = int(ends[-1]) if len(ends) else 0
-        for first in range(0, rows, chunk):
-            pos = np.arange(first, min(rows, first + chunk))
-            word_at = np.searchsorted(ends, pos, side="right")
-            offset_in_word = pos - (ends[word_at] - added[word_at])
-            yield pd.DataFrame({"word": names[word_at], "count": before[word_at] + offset_in_word + 1})
+        pieces = -(-added // chunk)
+        word_at = np.repeat(np.arange(len(added)), pieces)
+        piece = np.arange(len(word_at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first = before[word_at] + 1 + piece * chunk
+        last = np.minimum(first + chunk - 1, before[word_at] + added[word_at])
+        yield pd.DataFrame({"word": seen.index.to_numpy(dtype=object)[word_at], "first": first, "last": last})
         totals = totals.add(seen, fill_value=0).astype(np.int64)
         state.update((totals.index.tolist(), totals.to_numpy().tolist()))
 
@@ -160,13 +161,14 @@ def start_word_count_changelog(
     tokens = words(text_stream, text_col).withColumn(
         "bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))
     )
-    changelog = tokens.groupBy("bucket").applyInPandasWithState(
+    ranges = tokens.groupBy("bucket").applyInPandasWithState(
         _changelog_state(chunk),
-        outputStructType="word string, count bigint",
+        outputStructType="word string, first bigint, last bigint",
         stateStructType="words array<string>, totals array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    changelog = ranges.select("word", F.explode(F.sequence("first", "last")).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
