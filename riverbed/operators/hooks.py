@@ -81,13 +81,15 @@ class FolderRecorder:
     Each task attempt writes its own files (flushed every ``flush_rows`` rows),
     so a retried task adds files rather than corrupting any; readers take
     distinct rows. ``folder`` may be any URI that PyArrow can write to
-    (a local or mounted path, ``hdfs://``, ``s3://``).
+    (a local or mounted path, ``hdfs://``, ``s3://``). ``arrow_schema`` fixes
+    the column types written (by default they follow the pandas types).
     """
 
-    def __init__(self, folder: str, columns: list[str], flush_rows: int = 50_000):
+    def __init__(self, folder: str, columns: list[str], flush_rows: int = 50_000, arrow_schema: pa.Schema | None = None):
         self.folder = folder.rstrip("/")
         self.columns = list(columns)
         self.flush_rows = flush_rows
+        self.arrow_schema = arrow_schema
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self._rows: list[tuple] = []
@@ -106,7 +108,7 @@ class FolderRecorder:
         if not self._rows:
             return
         frame = pd.DataFrame.from_records(self._rows, columns=self.columns)
-        table = pa.Table.from_pandas(frame, preserve_index=False)
+        table = pa.Table.from_pandas(frame, schema=self.arrow_schema, preserve_index=False)
         path = f"{self._base}/part-{self._tag}-{self._parts:05d}.parquet"
         pq.write_table(table, path, filesystem=self._fs)
         self._parts += 1
@@ -169,3 +171,4 @@ class GreetingProcessor:
 
 
 GREETING_SCHEMA = "partition int, offset bigint, greeting string"
+GREETING_ARROW_SCHEMA = pa.schema([("partition", pa.int32()), ("offset", pa.int64()), ("greeting", pa.string())])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators.greetings import greet_names, greet_users as greet_user_records
 from riverbed.operators.hooks import (
+    GREETING_ARROW_SCHEMA,
     GREETING_SCHEMA,
     FolderRecorder,
     GreetingProcessor,
@@ -14,6 +15,7 @@ from riverbed.operators.hooks import (
     process_records as run_processor,
 )
 from riverbed.plans.tables import USER_TOPIC, load, load_stream, output_dir
+from riverbed.sinks.topics import read_output
 from riverbed.sources.topics import unique_records
 from riverbed.streaming.records import greetings_stream, start_greeting_stream
 
@@ -37,8 +39,9 @@ def greeting_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     is the distinct recorded rows (a retried task may record a row twice).
     """
     out = output_dir(spark, "greeting-job", out_dir)
-    run_foreach(greet_users(spark, tables_dir), FolderRecorder(f"{out}/recorded", GREETING_COLUMNS))
-    return spark.read.parquet(f"{out}/recorded").distinct()
+    recorder = FolderRecorder(f"{out}/recorded", GREETING_COLUMNS, arrow_schema=GREETING_ARROW_SCHEMA)
+    run_foreach(greet_users(spark, tables_dir), recorder)
+    return read_output(spark, f"{out}/recorded", GREETING_SCHEMA).distinct()
 
 
 def foreach_record(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,11 +51,11 @@ def foreach_record(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     their distinct rows equal the greetings.
     """
     out = output_dir(spark, "foreach-record", out_dir)
-    recorder = FolderRecorder(f"{out}/recorded", GREETING_COLUMNS)
+    recorder = FolderRecorder(f"{out}/recorded", GREETING_COLUMNS, arrow_schema=GREETING_ARROW_SCHEMA)
     run_foreach(greet_users(spark, tables_dir), recorder)
     stream = greetings_stream(load_stream(spark, tables_dir, USER_TOPIC))
     foreach_record_stream(stream, recorder, f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/recorded").distinct()
+    return read_output(spark, f"{out}/recorded", GREETING_SCHEMA).distinct()
 
 
 def process_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def greeting_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
         load_stream(spark, tables_dir, USER_TOPIC), f"{out}/greetings", f"{out}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/greetings")
+    return read_output(spark, f"{out}/greetings", GREETING_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect): a greeting per customer row.

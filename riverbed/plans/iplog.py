@@ -14,7 +14,7 @@ from riverbed.operators.partitioning import spread
 from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, output_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
-from riverbed.streaming.records import start_blocklist_stream
+from riverbed.streaming.records import read_blocklist_matches, start_blocklist_stream
 
 
 def extract_ip_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +70,7 @@ def ip_blocklist_filter_stream(spark: SparkSession, tables_dir: str, out_dir: st
 
 def read_blocklist_sink(spark: SparkSession, folder: str) -> DataFrame:
     """(partition, offset, key, value) strings from a blocklist stream's output folder."""
-    return spark.read.parquet(folder).selectExpr(
-        "partition", "offset", "cast(key as string) as key", "cast(value as string) as value"
-    )
+    return read_blocklist_matches(spark, folder)
 
 
 def ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

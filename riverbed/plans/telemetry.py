@@ -23,7 +23,7 @@ from riverbed.operators.telemetry import (
 from riverbed.plans.tables import PACKET_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir
 from riverbed.sinks.topics import append_lines, header_value, publish
 from riverbed.sources.topics import RECORD_ID, dedupe_records, packets
-from riverbed.streaming.telemetry import start_telemetry_stream
+from riverbed.streaming.telemetry import read_decoded, read_rendered, start_telemetry_stream
 
 MESSAGE_HEADERS = ("partition", "offset")
 
@@ -142,11 +142,11 @@ def decode_telemetry_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     """Decode packets as the topic is read as a stream; the decoded table it builds."""
     out = output_dir(spark, "decode-telemetry-stream", out_dir)
     _run_stream(spark, tables_dir, out, archive=False, publish=False)
-    return spark.read.parquet(f"{out}/decoded").drop("batch_id")
+    return read_decoded(spark, out)
 
 
 def telemetry_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the telemetry ingest on the packet stream; (partition, offset, json) of archived packets."""
     out = output_dir(spark, "telemetry-ingest-stream", out_dir)
     _run_stream(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/rendered").drop("batch_id")
+    return read_rendered(spark, out)

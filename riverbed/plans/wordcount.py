@@ -24,6 +24,8 @@ from riverbed.sources.topics import unique_records
 from riverbed.streaming.wordcount import (
     latest_counts,
     latest_window_counts,
+    read_count_updates,
+    read_window_updates,
     start_running_word_count,
     start_windowed_word_count,
     start_word_count_changelog,
@@ -83,7 +85,7 @@ def windowed_word_count_stream(
     start_windowed_word_count(
         load_stream(spark, tables_dir, TEXT_TOPIC), f"{out}/counts", f"{out}/checkpoint", lateness=lateness
     ).awaitTermination()
-    return latest_window_counts(spark.read.parquet(f"{out}/counts"))
+    return latest_window_counts(read_window_updates(spark, f"{out}/counts"))
 
 
 def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         f"{out}/checkpoint",
     )
     query.awaitTermination()
-    return latest_counts(spark.read.parquet(f"{out}/{WORDCOUNT_OUTPUT}"))
+    return latest_counts(read_count_updates(spark, f"{out}/{WORDCOUNT_OUTPUT}"))
 
 
 def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,7 +139,7 @@ def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
         load_stream(spark, tables_dir, "documents"), "text", f"{out}/updates", f"{out}/checkpoint"
     )
     query.awaitTermination()
-    return latest_counts(spark.read.parquet(f"{out}/updates")).select("word", "count")
+    return latest_counts(read_count_updates(spark, f"{out}/updates")).select("word", "count")
 
 
 def word_count_changelog_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,7 +152,7 @@ def word_count_changelog_job(spark: SparkSession, tables_dir: str, out_dir: str
         f"{out}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/{WORDCOUNT_OUTPUT}").select("word", "count")
+    return read_count_updates(spark, f"{out}/{WORDCOUNT_OUTPUT}").select("word", "count")
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views. DuckDB's

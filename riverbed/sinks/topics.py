@@ -8,9 +8,11 @@ progress in a checkpoint, so a restart neither skips nor repeats files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def topic_layout(records: DataFrame, topic: str, header_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -93,6 +95,18 @@ def append_lines(lines: DataFrame, folder: str, column: str = "json") -> None:
     lines.select(F.col(column).alias("value")).write.mode("append").text(folder)
 
 
+def read_output(spark, folder: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read a sink folder with a known schema; empty when nothing was written yet.
+
+    A stream that received no input leaves no batch folders (or only its
+    commit log), which is an empty result rather than an error.
+    """
+    try:
+        return spark.read.schema(schema).format(fmt).load(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_batch_dir(batch: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch to ``folder/batch_id=N``, replacing what a replay wrote.
 

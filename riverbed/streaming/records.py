@@ -16,6 +16,7 @@ from riverbed.functions.text import decode_utf8
 from riverbed.operators.blocklist import blocklist_prefixes
 from riverbed.operators.greetings import GREETING, greeting
 from riverbed.operators.joins import broadcast_if_small
+from riverbed.sinks.topics import read_output
 from riverbed.sources.topics import RECORD_ID, dedupe_records
 
 BLOCKLIST_BROADCAST_ROWS = 1_000_000
@@ -80,3 +81,19 @@ def start_blocklist_stream(
         F.lit(topic).alias("topic"),
     )
     return _start(out, sink_dir, checkpoint, trigger)
+
+
+GREETINGS_SCHEMA = "partition int, offset bigint, greeting string"
+BLOCKLIST_SINK_SCHEMA = "partition int, offset bigint, key binary, value binary, topic string"
+
+
+def read_greetings(spark, folder: str) -> DataFrame:
+    """Rows a greeting stream wrote (empty before its first batch)."""
+    return read_output(spark, folder, GREETINGS_SCHEMA)
+
+
+def read_blocklist_matches(spark, folder: str) -> DataFrame:
+    """(partition, offset, key, value) strings a blocklist stream wrote."""
+    return read_output(spark, folder, BLOCKLIST_SINK_SCHEMA).select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )

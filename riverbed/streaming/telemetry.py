@@ -14,11 +14,13 @@ Each micro-batch is decoded once, cached, and written to every sink:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.session import ship_package
 from riverbed.operators.telemetry import decode_packets, json_messages, packet_rejects, telemetry_json
-from riverbed.sinks.topics import topic_layout, write_batch_dir
+from riverbed.functions.telemetry import telemetry_schema
+from riverbed.sinks.topics import read_output, topic_layout, write_batch_dir
 from riverbed.sources.topics import RECORD_ID, dedupe_records
 
 
@@ -73,3 +75,18 @@ def start_telemetry_stream(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def read_decoded(spark, out_dir: str) -> DataFrame:
+    """(partition, offset, 49 fields) a telemetry stream decoded (empty before its first batch)."""
+    schema = T.StructType(
+        [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+        + telemetry_schema().fields
+        + [T.StructField("batch_id", T.LongType())]
+    )
+    return read_output(spark, f"{out_dir}/decoded", schema).drop("batch_id")
+
+
+def read_rendered(spark, out_dir: str) -> DataFrame:
+    """(partition, offset, json) of every archived packet of a telemetry stream."""
+    return read_output(spark, f"{out_dir}/rendered", "partition int, offset bigint, json string, batch_id bigint").drop("batch_id")

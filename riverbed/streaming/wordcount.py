@@ -22,7 +22,7 @@ from riverbed.functions.encoding import bytes_to_long, long_to_bytes, utf8_bytes
 from riverbed.functions.text import decode_utf8
 from riverbed.operators.words import count_words, windowed_word_count, words
 from riverbed.session import ship_package
-from riverbed.sinks.topics import write_batch_dir
+from riverbed.sinks.topics import read_output, write_batch_dir
 from riverbed.sources.topics import dedupe_records
 
 # Largest count range in one row of the changelog state output; each range is
@@ -234,3 +234,18 @@ def latest_window_counts(updates: DataFrame) -> DataFrame:
         F.max_by("count", "batch_id").alias("count")
     )
     return latest
+
+
+# Columns of the batch folders written by the word-count streams.
+COUNT_UPDATES_SCHEMA = "key binary, value binary, topic string, word string, count bigint, batch_id bigint"
+WINDOW_UPDATES_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint, batch_id bigint"
+
+
+def read_count_updates(spark, folder: str) -> DataFrame:
+    """Everything a running count or changelog stream wrote (empty before its first batch)."""
+    return read_output(spark, folder, COUNT_UPDATES_SCHEMA)
+
+
+def read_window_updates(spark, folder: str) -> DataFrame:
+    """Everything a windowed count stream wrote (empty before its first batch)."""
+    return read_output(spark, folder, WINDOW_UPDATES_SCHEMA)

@@ -131,3 +131,23 @@ def test_processor_on_a_stream(spark):
     )
     got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [(0, 0, "Processor) Hello, ada"), (0, 1, "Processor) Hello, null")]
+
+
+def test_streams_with_no_input_read_back_empty(spark):
+    import pyarrow.fs as pafs
+
+    from riverbed.streaming.records import read_greetings
+    from riverbed.streaming.telemetry import read_decoded
+    from riverbed.streaming.wordcount import read_count_updates
+
+    work = work_dir(spark, "test-empty")
+    fs, base = pafs.FileSystem.from_uri(f"{work}/landing")
+    fs.create_dir(base, recursive=True)
+    text = topic_text(read_topic(spark, f"{work}/landing", stream=True))
+    start_running_word_count(text, "value", f"{work}/counts", f"{work}/ck").awaitTermination()
+    assert read_count_updates(spark, f"{work}/counts").count() == 0
+    assert latest_counts(read_count_updates(spark, f"{work}/counts")).columns == ["word", "count", "value"]
+    start_greeting_stream(read_topic(spark, f"{work}/landing", stream=True), f"{work}/greet", f"{work}/ck2").awaitTermination()
+    assert read_greetings(spark, f"{work}/greet").count() == 0
+    start_telemetry_stream(read_topic(spark, f"{work}/landing", stream=True), f"{work}/tel", f"{work}/ck3").awaitTermination()
+    assert read_decoded(spark, f"{work}/tel").count() == 0
