@@ -11,7 +11,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.operators.partitioning import spread
 from riverbed.functions.text import decode_utf8
 from riverbed.operators.telemetry import (
     decode_packets,
@@ -33,14 +32,20 @@ def read_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packets(load(spark, tables_dir, PACKET_TOPIC))
 
 
+def _unique_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(partition, offset, packet) per distinct record: only what decoding needs is shuffled."""
+    raw = load(spark, tables_dir, PACKET_TOPIC).select(*RECORD_ID, "value")
+    return dedupe_records(raw).select("partition", "offset", F.col("value").alias("packet"))
+
+
 def decode_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(partition, offset, 49 fields) for every packet of at least 323 bytes."""
-    return decode_packets(spread(read_packets(spark, tables_dir)))
+    return decode_packets(_unique_packets(spark, tables_dir))
 
 
 def packet_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(partition, offset, length, reason) for every null or short packet."""
-    return rejects_of(read_packets(spark, tables_dir))
+    return rejects_of(_unique_packets(spark, tables_dir))
 
 
 def _decoded_table(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -85,7 +90,7 @@ def telemetry_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     the decoded table exactly as both sinks received it.
     """
     out = output_dir(spark, "telemetry-ingest-job", out_dir)
-    unique = spread(read_packets(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    unique = _unique_packets(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects_of(unique).write.parquet(f"{out}/rejects")
         decode_packets(unique).write.parquet(f"{out}/decoded")
@@ -129,7 +134,7 @@ def rig_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     unique = dedupe_records(raw.select(*RECORD_ID, "key", "value")).select(
         "partition", "offset", decode_utf8("key").alias("rig"), F.col("value").alias("packet")
     )
-    return rig_report(decode_packets(spread(unique), keep=("partition", "offset", "rig")))
+    return rig_report(decode_packets(unique, keep=("partition", "offset", "rig")))
 
 
 def _run_stream(spark: SparkSession, tables_dir: str, out: str, **kwargs) -> None:
