@@ -34,16 +34,21 @@ def read_topic(
     fmt: str = "parquet",
     stream: bool = False,
     options: dict[str, str] | None = None,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read raw topic records from the earliest available position.
 
     ``fmt="kafka"`` subscribes to topic ``source`` (pass ``kafka.bootstrap.servers``
     in ``options``) starting from the earliest offset, as a new consumer would.
     Any other format reads a folder of landed records at path ``source``; as a
-    stream, each new file is picked up once (``maxFilesPerTrigger`` bounds a
-    micro-batch).
+    stream, each new file is picked up once. ``max_per_trigger`` bounds a
+    micro-batch (Kafka offsets, or landed files), which also bounds how much
+    of a hot key one stateful task sees at a time.
     """
     opts = dict(options or {})
+    if stream and max_per_trigger:
+        bound = "maxOffsetsPerTrigger" if fmt == "kafka" else "maxFilesPerTrigger"
+        opts.setdefault(bound, str(max_per_trigger))
     if fmt == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")

@@ -151,3 +151,14 @@ def test_streams_with_no_input_read_back_empty(spark):
     assert read_greetings(spark, f"{work}/greet").count() == 0
     start_telemetry_stream(read_topic(spark, f"{work}/landing", stream=True), f"{work}/tel", f"{work}/ck3").awaitTermination()
     assert read_decoded(spark, f"{work}/tel").count() == 0
+
+
+def test_micro_batches_are_bounded(spark):
+    work = work_dir(spark, "test-bound")
+    landing = f"{work}/landing"
+    for i in range(3):
+        _land(spark, landing, [(0, i, b"w")])
+    text = topic_text(read_topic(spark, landing, stream=True, max_per_trigger=1))
+    start_running_word_count(text, "value", f"{work}/counts", f"{work}/ck").awaitTermination()
+    batches = _batches(spark, f"{work}/counts")
+    assert list(batches.values()) == [[("w", 1)], [("w", 2)], [("w", 3)]]
