@@ -5,8 +5,9 @@ Each micro-batch is decoded once, cached, and written to every sink:
 * the decoded table and the rejects quarantine, as Parquet under
   ``batch_id=N`` folders (a replayed batch overwrites its own folder, so each
   packet is stored once);
-* the JSON-lines archive, the same way, next to a ``rendered`` table of
-  (partition, offset, json) that says which packet each line came from;
+* the JSON-lines archive, the same way; its lines are rendered from the
+  decoded rows, so the decoded table also says which packet each line came
+  from (:func:`read_rendered`);
 * the JSON topic (a topic-layout folder or Kafka), appended; a retried batch
   may publish again, which topic consumers tolerate (at least once).
 """
@@ -56,7 +57,6 @@ def start_telemetry_stream(
                 write_batch_dir(packet_rejects(batch), f"{out_dir}/rejects", batch_id)
                 rendered = telemetry_json(decoded)
                 if archive:
-                    write_batch_dir(rendered, f"{out_dir}/rendered", batch_id)
                     write_batch_dir(rendered.select("json"), f"{out_dir}/archive", batch_id, fmt="text")
                 if publish:
                     messages = topic_layout(json_messages(rendered), topic, ("partition", "offset"))
@@ -88,5 +88,9 @@ def read_decoded(spark, out_dir: str) -> DataFrame:
 
 
 def read_rendered(spark, out_dir: str) -> DataFrame:
-    """(partition, offset, json) of every archived packet of a telemetry stream."""
-    return read_output(spark, f"{out_dir}/rendered", "partition int, offset bigint, json string, batch_id bigint").drop("batch_id")
+    """(partition, offset, json) of every archived packet of a telemetry stream.
+
+    The archive lines are rendered from the decoded rows of the same
+    micro-batch, so rendering the decoded table again gives the same text.
+    """
+    return telemetry_json(read_decoded(spark, out_dir))

@@ -89,7 +89,10 @@ def test_telemetry_stream_sinks_once(spark):
     spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(landing)
     for _ in range(2):
         start_telemetry_stream(read_topic(spark, landing, stream=True), f"{work}/out", f"{work}/ck").awaitTermination()
-    assert spark.read.text(f"{work}/out/archive").count() == 1
+    from riverbed.streaming.telemetry import read_rendered
+
+    lines = [r.value for r in spark.read.text(f"{work}/out/archive").collect()]
+    assert lines == [r.json for r in read_rendered(spark, f"{work}/out").collect()]
     assert [tuple(r)[:3] for r in spark.read.parquet(f"{work}/out/decoded").select("partition", "offset", "gameOn").collect()] == [(0, 0, 1)]
     assert [(r.offset, r.reason) for r in spark.read.parquet(f"{work}/out/rejects").collect()] == [(1, "short")]
     assert spark.read.parquet(f"{work}/out/topic").count() == 1
