@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.operators.greetings import PROCESSOR_GREETING
-from riverbed.session import ship_package
+from riverbed.session import ship_package, stream_partitions
 
 
 class RecordAction(Protocol):
@@ -63,16 +63,21 @@ def foreach_record(df: DataFrame, action: RecordAction) -> None:
 
 
 def foreach_record_stream(
-    df: DataFrame, action: RecordAction, checkpoint: str, trigger: dict | None = None
+    df: DataFrame,
+    action: RecordAction,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that runs ``action`` on every row of each micro-batch."""
     ship_package(df.sparkSession)
-    return (
-        df.writeStream.foreach(action)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with stream_partitions(df.sparkSession, state_partitions):
+        return (
+            df.writeStream.foreach(action)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
 
 class FolderRecorder:

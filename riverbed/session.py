@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +83,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/riverbed/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful stream fixes its shuffle and state-store partitioning when it
+    first starts (later restarts read it from the checkpoint), and adaptive
+    execution does not coalesce streaming shuffles, so a session-wide setting
+    sized for large batch shuffles would give every micro-batch that many
+    tiny tasks. The default is the cluster's default parallelism (its cores).
+    A query copies the session configuration when it starts, so the setting
+    is restored right after.
+    """
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riverbed.session import stream_partitions
+
 
 def topic_layout(records: DataFrame, topic: str, header_cols: tuple[str, ...] = ()) -> DataFrame:
     """(key, value, topic[, headers]) binary records ready for a topic sink.
@@ -71,6 +73,7 @@ def publish_stream(
     trigger: dict | None = None,
     options: dict[str, str] | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream writing (key, value) records to a topic or topic-layout folder.
 
@@ -81,9 +84,10 @@ def publish_stream(
     writer = out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     opts = dict(options or {})
-    if fmt == "kafka":
-        return writer.format("kafka").options(**opts).start()
-    return writer.format(fmt).options(**opts).start(target)
+    with stream_partitions(records.sparkSession, state_partitions):
+        if fmt == "kafka":
+            return writer.format("kafka").options(**opts).start()
+        return writer.format(fmt).options(**opts).start(target)
 
 
 def append_lines(lines: DataFrame, folder: str, column: str = "json") -> None:

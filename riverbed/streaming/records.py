@@ -16,20 +16,24 @@ from riverbed.functions.text import decode_utf8
 from riverbed.operators.blocklist import blocklist_prefixes
 from riverbed.operators.greetings import GREETING, greeting
 from riverbed.operators.joins import broadcast_if_small
+from riverbed.session import stream_partitions
 from riverbed.sinks.topics import read_output
 from riverbed.sources.topics import RECORD_ID, dedupe_records
 
 BLOCKLIST_BROADCAST_ROWS = 1_000_000
 
 
-def _start(df: DataFrame, sink_dir: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet") -> StreamingQuery:
-    return (
-        df.writeStream.outputMode("append")
-        .format(fmt)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(sink_dir)
-    )
+def _start(
+    df: DataFrame, sink_dir: str, checkpoint: str, trigger: dict | None, state_partitions: int | None = None
+) -> StreamingQuery:
+    with stream_partitions(df.sparkSession, state_partitions):
+        return (
+            df.writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start(sink_dir)
+        )
 
 
 def greetings_stream(raw_stream: DataFrame, prefix: str = GREETING) -> DataFrame:
@@ -39,10 +43,14 @@ def greetings_stream(raw_stream: DataFrame, prefix: str = GREETING) -> DataFrame
 
 
 def start_greeting_stream(
-    raw_stream: DataFrame, sink_dir: str, checkpoint: str, trigger: dict | None = None
+    raw_stream: DataFrame,
+    sink_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Greet user names continuously into a Parquet folder."""
-    return _start(greetings_stream(raw_stream), sink_dir, checkpoint, trigger)
+    return _start(greetings_stream(raw_stream), sink_dir, checkpoint, trigger, state_partitions)
 
 
 def blocklist_stream(raw_stream: DataFrame, blocklist: DataFrame, prefix_col: str = "prefix") -> DataFrame:
@@ -67,6 +75,7 @@ def start_blocklist_stream(
     checkpoint: str,
     topic: str = "iplog-output",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Filter a log stream against a blocklist table into a topic-layout folder.
 
@@ -80,7 +89,7 @@ def start_blocklist_stream(
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
     )
-    return _start(out, sink_dir, checkpoint, trigger)
+    return _start(out, sink_dir, checkpoint, trigger, state_partitions)
 
 
 GREETINGS_SCHEMA = "partition int, offset bigint, greeting string"

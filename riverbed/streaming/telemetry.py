@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from riverbed.session import ship_package
+from riverbed.session import ship_package, stream_partitions
 from riverbed.operators.telemetry import decode_packets, json_messages, packet_rejects, telemetry_json
 from riverbed.functions.telemetry import telemetry_schema
 from riverbed.sinks.topics import read_output, topic_layout, write_batch_dir
@@ -39,6 +39,7 @@ def start_telemetry_stream(
     kafka_options: dict[str, str] | None = None,
     archive: bool = True,
     publish: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Decode a packet stream and fan each micro-batch out to its sinks.
 
@@ -69,12 +70,13 @@ def start_telemetry_stream(
         finally:
             batch.unpersist()
 
-    return (
-        packets.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with stream_partitions(raw_stream.sparkSession, state_partitions):
+        return (
+            packets.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
 
 def read_decoded(spark, out_dir: str) -> DataFrame:

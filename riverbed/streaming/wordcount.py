@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from riverbed.functions.encoding import bytes_to_long, long_to_bytes, utf8_bytes
 from riverbed.functions.text import decode_utf8
 from riverbed.operators.words import count_words, windowed_word_count, words
-from riverbed.session import ship_package
+from riverbed.session import ship_package, stream_partitions
 from riverbed.sinks.topics import read_output, write_batch_dir
 from riverbed.sources.topics import dedupe_records
 
@@ -51,6 +51,7 @@ def start_running_word_count(
     topic: str = "wordcount-output",
     trigger: dict | None = None,
     kafka_options: dict[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep an all-time count per word and emit the changed words of each micro-batch.
 
@@ -72,13 +73,14 @@ def start_running_word_count(
         )
         _write_counts(out, sink_dir, batch_id, kafka_options)
 
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
-        .start()
-    )
+    with stream_partitions(counts.sparkSession, state_partitions):
+        return (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger))
+            .start()
+        )
 
 
 def _write_counts(out: DataFrame, sink_dir: str, batch_id: int, kafka_options) -> None:
@@ -145,6 +147,7 @@ def start_word_count_changelog(
     chunk: int = EMIT_CHUNK,
     kafka_options: dict[str, str] | None = None,
     buckets: int = STATE_BUCKETS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit every successive count of every word, one row per token.
 
@@ -180,13 +183,14 @@ def start_word_count_changelog(
         )
         _write_counts(out, sink_dir, batch_id, kafka_options)
 
-    return (
-        changelog.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
-        .start()
-    )
+    with stream_partitions(changelog.sparkSession, state_partitions):
+        return (
+            changelog.writeStream.outputMode("append")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger))
+            .start()
+        )
 
 
 def start_windowed_word_count(
@@ -196,6 +200,7 @@ def start_windowed_word_count(
     every: str = "1 hour",
     lateness: str = "6 hours",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Word counts per tumbling window of record time over a raw text-topic stream.
 
@@ -219,13 +224,14 @@ def start_windowed_word_count(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_dir(batch, sink_dir, batch_id)
 
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
-        .start()
-    )
+    with stream_partitions(counts.sparkSession, state_partitions):
+        return (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger))
+            .start()
+        )
 
 
 def latest_window_counts(updates: DataFrame) -> DataFrame:

@@ -165,3 +165,17 @@ def test_micro_batches_are_bounded(spark):
     start_running_word_count(text, "value", f"{work}/counts", f"{work}/ck").awaitTermination()
     batches = _batches(spark, f"{work}/counts")
     assert list(batches.values()) == [[("w", 1)], [("w", 2)], [("w", 3)]]
+
+
+def test_state_partitions_are_sized_for_streams(spark):
+    import os
+
+    work = work_dir(spark, "test-state-partitions")
+    landing = f"{work}/landing"
+    _land(spark, landing, [(0, 0, b"a b")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    text = topic_text(read_topic(spark, landing, stream=True))
+    start_running_word_count(text, "value", f"{work}/counts", f"{work}/ck", state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = f"{work}/ck/state/0".removeprefix("file:")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
