@@ -21,6 +21,7 @@ JOBS = {
     "approx_top_words": wordcount.approx_top_words,
     "windowed_word_count": wordcount.windowed_word_count,
     "windowed_word_count_stream": wordcount.windowed_word_count_stream,
+    "late_record_report": wordcount.late_record_report,
     "word_count_changelog": wordcount.word_count_changelog,
     "word_count_job": wordcount.word_count_job,
     "running_word_count": wordcount.running_word_count,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators import words as W
+from riverbed.operators.lateness import late_records
 from riverbed.operators.partitioning import spread
 from riverbed.plans.tables import (
     TEXT_TOPIC,
@@ -88,6 +89,15 @@ def windowed_word_count_stream(
     return latest_window_counts(read_window_updates(spark, f"{out}/counts"))
 
 
+def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late records of the word-count topic: (topic, partition, offset, timestamp, latest_before, lag_seconds).
+
+    Their lags size the lateness that ``windowed_word_count_stream`` must
+    allow so that no record is dropped.
+    """
+    return late_records(load(spark, tables_dir, TEXT_TOPIC))
+
+
 def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, count) rows 1..n for every word of the documents with total n.
 

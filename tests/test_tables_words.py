@@ -96,3 +96,37 @@ def test_windowed_stream_equals_batch_with_long_lateness(spark, tables):
     batch = {tuple(r) for r in wordcount.windowed_word_count(spark, tables).collect()}
     streamed = {tuple(r) for r in wordcount.windowed_word_count_stream(spark, tables, lateness="3650 days").collect()}
     assert streamed == batch
+
+
+def test_late_record_report(spark, tables):
+    from collections import defaultdict
+
+    by_partition = defaultdict(list)
+    for r in brute.unique_records(tables, "text_topic"):
+        by_partition[(r["topic"], r["partition"])].append(r)
+    want = {}
+    for (topic, partition), rows in by_partition.items():
+        latest = None
+        for r in sorted(rows, key=lambda x: x["offset"]):
+            if latest is not None and r["timestamp"] < latest:
+                want[(topic, partition, r["offset"])] = (latest - r["timestamp"]).total_seconds()
+            latest = r["timestamp"] if latest is None else max(latest, r["timestamp"])
+    got = {(r.topic, r.partition, r.offset): r.lag_seconds for r in wordcount.late_record_report(spark, tables).collect()}
+    assert set(got) == set(want)
+    for key, lag in want.items():
+        assert abs(got[key] - lag) < 1e-6
+
+
+def test_late_records_across_blocks(spark):
+    import datetime as dt
+
+    from riverbed.operators.lateness import late_records
+    from riverbed.sources.topics import TOPIC_SCHEMA
+
+    t0 = dt.datetime(2026, 5, 4, 12, 0, 0)
+    times = [0, 5, 3, 9, 1, 10, 10, 2]
+    rows = [(None, None, "t", 0, i, t0 + dt.timedelta(seconds=s), 0) for i, s in enumerate(times)]
+    rows.append((None, None, "t", 1, 0, t0, 0))
+    raw = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    got = sorted((r.offset, r.lag_seconds) for r in late_records(raw, block=3).collect())
+    assert got == [(2, 2.0), (4, 8.0), (7, 8.0)]
