@@ -35,10 +35,13 @@ def late_records(raw: DataFrame, block: int = BLOCK_RECORDS) -> DataFrame:
     same topic partition and ``lag_seconds`` how far the record trails it.
     Re-delivered copies count once; only ids and times are shuffled.
     """
-    records = dedupe_records(raw.select("topic", "partition", "offset", "timestamp")).withColumn(
+    ids = raw.select("topic", "partition", "offset", "timestamp").withColumn(
         "block", F.floor(F.col("offset") / F.lit(block))
     )
-    per_block = records.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("block_latest"))
+    # One shuffle on (topic, partition, block) serves both the de-duplication
+    # (its keys include these columns) and the window inside each block.
+    records = dedupe_records(ids.repartition("topic", "partition", "block"))
+    per_block = ids.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("block_latest"))
     earlier_blocks = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
