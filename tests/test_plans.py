@@ -82,3 +82,17 @@ def test_event_lines_have_no_shuffle(spark, sf):
 def test_count_words_on_small_frame(spark):
     df = spark.createDataFrame([("a b",)], "text string")
     assert "Exchange hashpartitioning(word" in plan(count_words(df, "text"))
+
+
+def test_sketches_stay_in_jvm(spark, sf):
+    for df in (wordcount.approx_distinct_words(spark, sf), wordcount.approx_top_words(spark, sf)):
+        assert not any(node in plan(df) for node in PYTHON_NODES)
+
+
+def test_late_records_shuffle_each_side_once(spark, sf):
+    text = plan(wordcount.late_record_report(spark, sf))
+    # Records: one exchange on (topic, partition, block) for de-duplication
+    # and the block window; block summary: partial and final aggregate plus
+    # its running window.
+    assert text.count("Exchange hashpartitioning") == 3
+    assert "BroadcastHashJoin" in text
