@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbed.llm.decontaminate import benchmark_hits
 from riverbed.llm.near_duplicates import near_duplicates
+from riverbed.llm.personal_data import personal_data_report
 from riverbed.llm.repeats import repeated_passages
+from riverbed.llm.sharding import shard_by_size
 from riverbed.plans.tables import load
 
 
@@ -23,3 +26,15 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items."""
     return benchmark_hits(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    return personal_data_report(load(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard and a slot for every document; shards hold nearly equal numbers of bytes."""
+    return shard_by_size(load(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
