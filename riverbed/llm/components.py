@@ -38,3 +38,14 @@ def components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "node").select(F.explode(F.array(F.struct("node", "least"), F.struct(F.col("root").alias("node"), "least"))).alias("e"))
         edges = stored(smaller.select("e.node", F.col("e.least").alias("root")).where("node != root").distinct(), "links")
     return edges
+
+
+def class_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Name each connected class of nodes by its smallest id.
+
+    ``nodes`` has ``node``, ``first`` (its smallest id) and ``n`` (its rows); ``links``
+    has two columns of nodes. Returns ``node``, ``class_id`` and ``class_size`` in rows.
+    """
+    rooted = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    heads = rooted.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
+    return rooted.join(heads, "root").select("node", "class_id", "class_size")

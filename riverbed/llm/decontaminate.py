@@ -253,3 +253,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "near_items",
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Keep the documents in which no benchmark phrase occurs, and rows without an id."""
+    hits = benchmark_hits(docs, benchmark).where("contaminated").select("doc_id").distinct()
+    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)

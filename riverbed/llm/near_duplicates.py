@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.components import components, stored
+from riverbed.llm.components import class_ids, components, stored
 from riverbed.llm.words import PLAIN, Words, mix, phrase_prints, slices
 from riverbed.operators.partitioning import spread
 from riverbed.session import ship_package
@@ -158,12 +158,8 @@ def near_duplicates(
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
     members = members.join(sizes, "root").withColumn("blocks", blocks).select("copy", "root", F.explode(pairs).alias("pair"))
     compared = texts.dropDuplicates(["copy"]).join(members, "copy").groupBy("root", "pair").applyInArrow(_verified(similarity), "a long, b long")
-    classes = components(compared)
-
-    firsts = rows.where("text is not null").groupBy("copy").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = firsts.join(classes.withColumnRenamed("node", "copy"), "copy", "left").withColumn("root", F.coalesce("root", "copy"))
-    heads = firsts.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
-    named = firsts.join(heads, "root").select("copy", "class_id", "class_size")
+    nodes = rows.where("text is not null").groupBy(F.col("copy").alias("node")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    named = class_ids(nodes, compared).withColumnRenamed("node", "copy")
     keyed = rows.select("id", F.when(F.col("text").isNotNull(), F.col("copy")).alias("copy"))
     class_id = F.coalesce("class_id", "id")
     return keyed.join(named, "copy", "left").select(
@@ -172,3 +168,9 @@ def near_duplicates(
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.col("id").eqNullSafe(class_id).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate class, and rows without an id."""
+    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -175,6 +175,11 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = CAPACITY, most_open: int
     return dealt.mapInArrow(run, T.StructType([*mixed.schema.fields, *added]))
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE definition in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     """Tokenize and pack all documents."""
     tasks = -(-docs.count() // PACK_DOCUMENTS) or 1

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.decontaminate import benchmark_hits
 from riverbed.llm.near_duplicates import near_duplicates
+from riverbed.llm.packing import default_tokenizer, packed_documents
 from riverbed.llm.personal_data import personal_data_report
+from riverbed.llm.quality import good_documents
 from riverbed.llm.repeats import repeated_passages
 from riverbed.llm.sharding import shard_by_size
+from riverbed.llm.vectors import link_vectors
 from riverbed.plans.tables import load
 
 
@@ -38,3 +41,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_by_size(load(spark, tables_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every embedding."""
+    return link_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every tokenized document stands in the packed sequences."""
+    return packed_documents(load(spark, tables_dir, "documents"), default_tokenizer(), with_ids=False)
+
+
+def quality_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that resemble good text, with their log ratios."""
+    docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
+    return good_documents(docs.select("doc_id", "text"), labels).select("doc_id", "log_ratio")
