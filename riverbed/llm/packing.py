@@ -7,9 +7,11 @@ space, and where none fits and no more may open, the fullest closes.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,39 +30,66 @@ OPEN_SEQUENCES = 1024
 END_ID = 0
 #: Documents whose pieces are packed together by one task.
 PACK_DOCUMENTS = 200_000
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 500_000
+
+
+#: How byte-level BPE definitions of this kind split text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_names() -> dict[str, int]:
+    """Such definitions write a visible Latin-1 character for its byte, and U+0100 onward for the others."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
+
+
+class ChunkIds(dict):
+    """Token ids of chunks of text, as little-endian unsigned 32-bit numbers, encoded when first asked for."""
+
+    def __init__(self, encoding, lead: str):
+        super().__init__()
+        self.encoding, self.lead = encoding, lead
+
+    def __missing__(self, chunk: str) -> bytes:
+        special = any(token in chunk for token in self.encoding.special_tokens_set)
+        text = self.lead + chunk
+        ids = self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
+        found = self[chunk] = array("I", ids).tobytes()
+        return found
 
 
 class CachedTokenizer:
     """Byte-level BPE that encodes each chunk of text once.
 
     Tokens of such a tokenizer never reach over a space that follows a visible
-    character, so texts are cut before those spaces and the chunks looked up.
-    Past ``CACHED_CHUNKS`` chunks the cache starts anew.
+    character, so texts are cut at those spaces and the chunks looked up. Past
+    ``CACHED_CHUNKS`` chunks the cache starts anew.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.encoder = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _chunks(self, text: str) -> list[str]:
-        chunks = text.split(" ")
-        if "" in chunks or re.search(r"\s ", text):
-            return re.split(r"(?<=\S)(?= )", text)
-        return chunks[:1] + [" " + c for c in chunks[1:]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        chunked = [self._chunks(text) for text in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
-        new = list(set().union(*chunked) - self.known.keys())
-        for chunk, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
+        import tiktoken
+
+        read = json.loads(definition)
+        if read["model"]["type"] != "BPE" or read["pre_tokenizer"].get("type") != "ByteLevel":
+            raise ValueError("the tokenizer must be a byte-level BPE definition")
+        special = {t["content"]: t["id"] for t in read["added_tokens"]}
+        names = _byte_names()
+        ranks = {bytes(names[c] for c in token): rank for token, rank in read["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.first, self.spaced = ChunkIds(self.encoding, ""), ChunkIds(self.encoding, " ")
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit numbers."""
+        if len(self.first) + len(self.spaced) > CACHED_CHUNKS:
+            self._forget()
+        if re.search(r"\s ", text):
+            return b"".join(map(self.first.__getitem__, re.split(r"(?<=\S)(?= )", text)))
+        start, *rest = text.split(" ")
+        return self.first[start] + b"".join(map(self.spaced.__getitem__, rest))
 
 
 _TOKENIZERS: dict[int, CachedTokenizer] = {}
@@ -92,8 +121,8 @@ def token_pieces(
         encoder = _TOKENIZERS.get(key) or _TOKENIZERS.setdefault(key, CachedTokenizer(definition.value))
         for part in slices(batches, "text"):
             owner, piece, start, length, crc, ids = [], [], [], [], [], []
-            for row, found in enumerate(encoder.encode([t or "" for t in part.column("text").to_pylist()])):
-                found += end
+            for row, text in enumerate(part.column("text").to_pylist()):
+                found = encoder.encode(text or "") + end
                 total = len(found) // 4
                 begin, number = 0, 0
                 while begin < total:
