@@ -23,6 +23,7 @@ from riverbed.session import ship_package, work_dir
 
 PHRASE_WORDS = 10
 NEAR_WORDS = 20
+SEGMENT_BYTES = 2 << 20
 #: Benchmark words that one pass over the index looks for; a larger benchmark takes more passes.
 PASS_WORDS = 1_000_000
 
@@ -60,7 +61,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SEGMENT_BYTES):
             words = Words(part.column("text"), LETTERS)
             order = np.argsort(words.prints, kind="stable").astype(np.int32)
             terms, heads = np.unique(words.prints[order], return_index=True)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import class_ids, components, stored
-from riverbed.llm.words import PLAIN, Words, mix, phrase_prints, slices
+from riverbed.llm.words import PLAIN, Words, distinct, mix, phrase_prints, slices
 from riverbed.operators.partitioning import spread
 from riverbed.session import ship_package
 
@@ -40,12 +40,7 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     short = np.flatnonzero((lengths > 0) & (lengths < size))
     whole = [phrase_prints(words.prints[words.bounds[i] : words.bounds[i + 1]], int(lengths[i])) for i in short]
     owner, prints = np.concatenate([owner, short]), np.concatenate([prints, *whole])
-    order = np.lexsort((prints, owner))
-    owner, prints = owner[order], prints[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (prints[1:] != prints[:-1])
-    first = np.flatnonzero(new)
-    return owner[first], prints[first], np.diff(np.append(first, len(order)))
+    return distinct(owner, prints)
 
 
 def signatures(owner: np.ndarray, prints: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.llm.components import stored
-from riverbed.llm.words import FOLDED, Alphabet, Words, slices
+from riverbed.llm.words import FOLDED, Alphabet, Words, distinct, slices
 from riverbed.operators.partitioning import spread
 from riverbed.session import ship_package
 
@@ -35,21 +35,16 @@ _MARKS = Alphabet(bytes(b for b in range(128) if chr(b).isalnum() or b <= 32) +
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text and fingerprint of each distinct word, pair of words and run of marks."""
+    """Text and fingerprint of each word, pair of words and run of marks."""
     words, marks = Words(texts, FOLDED), Words(texts, _MARKS)
     at, pairs = words.phrases(2)
     owner = np.concatenate([words.owners(), words.owners()[at], marks.owners()])
-    prints = np.concatenate([words.prints, pairs, ~marks.prints])
-    order = np.lexsort((prints, owner))
-    owner, prints = owner[order], prints[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (prints[1:] != prints[:-1])
-    return owner[new], prints[new]
+    return owner, np.concatenate([words.prints, pairs, ~marks.prints])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        owner, prints = _features(part.column("text"))
+        owner, prints, _ = distinct(*_features(part.column("text")))
         good = part.column("good").to_numpy(zero_copy_only=False)[owner]
         terms, at = np.unique(prints, return_inverse=True)
         columns = [terms.view(np.int64), np.bincount(at, good).astype(np.int64), np.bincount(at).astype(np.int64)]
@@ -69,7 +64,10 @@ class RatioModel:
         if not len(self.prints):
             return np.zeros(len(texts))
         at = np.minimum(np.searchsorted(self.prints, prints), len(self.prints) - 1)
-        return np.bincount(owner, np.where(self.prints[at] == prints, self.ratios[at], 0.0), minlength=len(texts))
+        known = self.prints[at] == prints
+        owner, prints, _ = distinct(owner[known], prints[known])
+        # Without any entry bincount returns whole numbers.
+        return np.bincount(owner, self.ratios[np.searchsorted(self.prints, prints)], minlength=len(texts)).astype(np.float64)
 
 
 def fit_ratio(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = FIT_DOCUMENTS) -> RatioModel:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PHRASE_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -138,6 +138,15 @@ def phrase_prints(prints: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def distinct(owner: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct fingerprints, with text and count, in any order."""
+    keys = prints ^ mix(owner.astype(np.uint64))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return owner[order[first]], prints[order[first]], np.diff(np.append(first, len(keys)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most`` bytes of text at most, one row at least."""
     for batch in batches:

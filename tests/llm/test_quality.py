@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import random
 
-from riverbed.llm.quality import fit_ratio, resample
+import numpy as np
+import pyarrow as pa
+
+from riverbed.llm.quality import RatioModel, fit_ratio, resample
 
 
 def made_up(rng, rude):
@@ -30,3 +33,7 @@ def test_odd_tables(spark, docs_of):
     docs = spark.createDataFrame([(None, "a"), (1, None), (1, "b"), (1, "b")], "doc_id long, text string").selectExpr("*", "1 as log_ratio", "2 as key")
     assert resample(docs, fit_ratio(docs, none)).count() == 4
     assert resample(docs_of([]), fit_ratio(docs_of([]), none)).count() == 0
+
+
+def test_scores_are_floats():
+    assert RatioModel([1], [0.5]).score(pa.array(["a b", None])).dtype == np.float64
