@@ -24,7 +24,9 @@ def ip_prefix(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     token = F.substring_index(c, " ", 1)
     prefix = F.substring_index(token, ".", 1)
-    no_prefix = c.rlike("^ +$") | token.rlike(r"^\.+$")
+    only_spaces = (c != "") & (F.trim(c) == "")
+    only_dots = (token != "") & (F.replace(token, F.lit(".")) == "")
+    no_prefix = only_spaces | only_dots
     return F.when(no_prefix, F.lit(None).cast("string")).otherwise(prefix)
 
 

@@ -66,10 +66,11 @@ def approx_distinct_words(df: DataFrame, text_col: str, lg_k: int = 16) -> DataF
     One pass with no shuffle of words: each task folds its tokens into a
     fixed-size HyperLogLog sketch (2^lg_k buckets, about 64 KB at the default)
     and only the sketches are merged. The relative standard error is about
-    1.04 / sqrt(2^lg_k), 0.4% at the default.
+    1.04 / sqrt(2^lg_k), 0.4% at the default. The sketch skips empty strings, so
+    words enter it with a letter in front and the empty word counts as one.
     """
     return words(df, text_col).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("w"), "word"), lg_k)).alias("distinct_words"),
         F.count(F.lit(1)).alias("tokens"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators import blocklist as B
 from riverbed.operators.partitioning import spread
-from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, output_dir
+from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, output_dir, run_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
 from riverbed.streaming.records import read_blocklist_matches, start_blocklist_stream
@@ -49,8 +49,9 @@ def ip_blocklist_filter_job(spark: SparkSession, tables_dir: str, out_dir: str |
     cuts the lineage) and published from it to the output topic.
     """
     out = output_dir(spark, "ip-blocklist-filter-job", out_dir)
-    B.filter_blocklisted(load(spark, tables_dir, IPLOG_TOPIC)).write.parquet(f"{out}/kept")
-    kept = spark.read.parquet(f"{out}/kept")
+    run = run_dir(out)
+    B.filter_blocklisted(load(spark, tables_dir, IPLOG_TOPIC)).write.parquet(f"{run}/kept")
+    kept = spark.read.parquet(f"{run}/kept")
     publish(kept, f"{out}/{IPLOG_OUTPUT}", IPLOG_OUTPUT)
     return kept
 
@@ -73,9 +74,18 @@ def read_blocklist_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_blocklist_matches(spark, folder)
 
 
-def ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(path, line_no, key, value): every line of every landed log file."""
-    return log_lines(load(spark, tables_dir, "log_files"))
+def _published_lines(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Split the log files once into a table of lines and publish them to the input topic."""
+    run = run_dir(out)
+    log_lines(spread(load(spark, tables_dir, "log_files"))).write.parquet(f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
+    publish(lines, f"{out}/{IPLOG_INPUT}", IPLOG_INPUT)
+    return lines
+
+
+def ingest_log_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every line of every landed log file; (path, line_no, key, value) of the lines."""
+    return _published_lines(spark, tables_dir, output_dir(spark, "ingest-log-lines", out_dir))
 
 
 def log_files_blocklist_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,10 +96,7 @@ def log_files_blocklist_job(spark: SparkSession, tables_dir: str, out_dir: str |
     Result: (path, line_no, value) of the kept lines.
     """
     out = output_dir(spark, "log-files-blocklist-job", out_dir)
-    files = spread(load(spark, tables_dir, "log_files"))
-    log_lines(files).write.parquet(f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
-    publish(lines, f"{out}/{IPLOG_INPUT}", IPLOG_INPUT)
+    lines = _published_lines(spark, tables_dir, out)
     kept = B.filter_lines(lines, "value").select("path", "line_no", "value")
     publish(kept, f"{out}/{IPLOG_OUTPUT}", IPLOG_OUTPUT)
     return kept

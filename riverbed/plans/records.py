@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators.quality import dedupe_redelivered, invalid_utf8_records as flag_invalid
-from riverbed.plans.tables import IPLOG_TOPIC, TEXT_TOPIC, USER_TOPIC, USERS_TOPIC, load, output_dir, table_path
+from riverbed.plans.tables import IPLOG_TOPIC, TEXT_TOPIC, USER_TOPIC, USERS_TOPIC, load, output_dir, run_dir, table_path
 from riverbed.sinks.topics import publish
 from riverbed.sources.topics import read_records as read_topic_records, unique_records
 
@@ -25,14 +25,14 @@ def publish_records(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def dedupe_redelivered_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the log topic with re-delivered copies collapsed; the written table."""
-    out = output_dir(spark, "dedupe-redelivered", out_dir)
+    out = run_dir(output_dir(spark, "dedupe-redelivered", out_dir))
     dedupe_redelivered(load(spark, tables_dir, IPLOG_TOPIC)).write.parquet(f"{out}/{IPLOG_TOPIC}")
     return spark.read.parquet(f"{out}/{IPLOG_TOPIC}")
 
 
 def invalid_utf8_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine (topic, partition, offset, field) of text records with ill-formed UTF-8."""
-    out = output_dir(spark, "invalid-utf8", out_dir)
+    out = run_dir(output_dir(spark, "invalid-utf8", out_dir))
     topics = [load(spark, tables_dir, name) for name in (TEXT_TOPIC, IPLOG_TOPIC, USER_TOPIC)]
     flag_invalid(topics).write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")

@@ -9,6 +9,7 @@ blocklist; ``documents``, ``events`` and ``customer`` are plain tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,11 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, name)
 
 
+def run_dir(out: str) -> str:
+    """A new folder below ``out`` for the tables of one run, so that a job can run again on its sinks."""
+    return f"{out}/runs/{uuid.uuid4().hex}"
+
+
 def stream_source(path: str) -> str:
     """A path the streaming file source can watch for ``path``.
 

@@ -7,10 +7,10 @@ the lineage: a lost executor re-reads the table instead of re-decoding.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.telemetry import PACKET_MIN_BYTES
 from riverbed.functions.text import decode_utf8
 from riverbed.operators.telemetry import (
     decode_packets,
@@ -19,7 +19,7 @@ from riverbed.operators.telemetry import (
     rig_report,
     telemetry_json,
 )
-from riverbed.plans.tables import PACKET_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir
+from riverbed.plans.tables import PACKET_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir, run_dir
 from riverbed.sinks.topics import append_lines, header_value, publish
 from riverbed.sources.topics import RECORD_ID, dedupe_records, packets
 from riverbed.streaming.telemetry import read_decoded, read_rendered, start_telemetry_stream
@@ -43,14 +43,25 @@ def decode_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_packets(_unique_packets(spark, tables_dir))
 
 
-def packet_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(partition, offset, length, reason) for every null or short packet."""
-    return rejects_of(_unique_packets(spark, tables_dir))
+def _quarantine_rejects(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Append the rejects of one run to the quarantine table; only those packets are shuffled."""
+    raw = load(spark, tables_dir, PACKET_TOPIC).select(*RECORD_ID, "value")
+    short = dedupe_records(raw.where(F.coalesce(F.length("value"), F.lit(0)) < PACKET_MIN_BYTES))
+    rejects = rejects_of(short.select("partition", "offset", F.col("value").alias("packet")))
+    rejects.write.mode("append").parquet(f"{out}/rejects")
+    return rejects
+
+
+def packet_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine every null or short packet: (partition, offset, length, reason)."""
+    out = output_dir(spark, "packet-rejects", out_dir)
+    return _quarantine_rejects(spark, tables_dir, out)
 
 
 def _decoded_table(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    decode_telemetry(spark, tables_dir).write.parquet(f"{out}/decoded")
-    return spark.read.parquet(f"{out}/decoded")
+    run = run_dir(out)
+    decode_telemetry(spark, tables_dir).write.parquet(f"{run}/decoded")
+    return spark.read.parquet(f"{run}/decoded")
 
 
 def _read_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,19 +95,12 @@ def archive_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def telemetry_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode packets, quarantine rejects, publish JSON messages and archive JSON lines.
 
-    The distinct packets are computed once and kept (memory, spilling to
-    disk; a lost block is recomputed) for the two tables written from them.
     Result: (partition, offset, json) for every decoded packet, rendered from
     the decoded table exactly as both sinks received it.
     """
     out = output_dir(spark, "telemetry-ingest-job", out_dir)
-    unique = _unique_packets(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects_of(unique).write.parquet(f"{out}/rejects")
-        decode_packets(unique).write.parquet(f"{out}/decoded")
-    finally:
-        unique.unpersist()
-    rendered = telemetry_json(spark.read.parquet(f"{out}/decoded"))
+    _quarantine_rejects(spark, tables_dir, out)
+    rendered = telemetry_json(_decoded_table(spark, tables_dir, out))
     publish(json_messages(rendered), f"{out}/{TELEMETRY_OUTPUT}", TELEMETRY_OUTPUT, header_cols=MESSAGE_HEADERS)
     append_lines(rendered, f"{out}/archive")
     return rendered

@@ -73,18 +73,15 @@ def windowed_word_count(spark: SparkSession, tables_dir: str, every: str = "1 ho
     return W.windowed_word_count(records, "value", "timestamp", every)
 
 
-def windowed_word_count_stream(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, lateness: str = "6 hours"
-) -> DataFrame:
-    """Hourly topic word counts kept by a stream with a watermark; the latest count per window and word.
-
-    Records arriving more than ``lateness`` behind the newest record time are
-    left out; with a lateness longer than the data's disorder the result
-    equals :func:`windowed_word_count`.
+def windowed_word_count_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly topic word counts kept by a stream; the latest count per window and word.
+
+    Late records count too, so the result equals :func:`windowed_word_count`
+    in whatever order the records arrive.
     """
     out = output_dir(spark, "windowed-word-count-stream", out_dir)
     start_windowed_word_count(
-        load_stream(spark, tables_dir, TEXT_TOPIC), f"{out}/counts", f"{out}/checkpoint", lateness=lateness
+        load_stream(spark, tables_dir, TEXT_TOPIC), f"{out}/counts", f"{out}/checkpoint"
     ).awaitTermination()
     return latest_window_counts(read_window_updates(spark, f"{out}/counts"))
 
@@ -92,8 +89,7 @@ def windowed_word_count_stream(
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records of the word-count topic: (topic, partition, offset, timestamp, latest_before, lag_seconds).
 
-    Their lags size the lateness that ``windowed_word_count_stream`` must
-    allow so that no record is dropped.
+    It shows which producers or partitions deliver out of order, and by how much.
     """
     return late_records(load(spark, tables_dir, TEXT_TOPIC))
 
@@ -110,11 +106,6 @@ def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.count_changelog(counts, tasks=W.changelog_tasks(counts))
 
 
-def topic_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(word, count, value) over the distinct records of the word-count topic, in batch."""
-    return W.count_records(W.count_words(_topic_values(spark, tables_dir), "value"))
-
-
 def publish_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish topic word counts as (word bytes, 8-byte count) records; returns what the topic holds."""
     target = output_dir(spark, "publish-counts", out_dir)

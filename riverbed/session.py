@@ -91,11 +91,13 @@ def stream_partitions(spark: SparkSession, partitions: int | None = None):
     first starts (later restarts read it from the checkpoint), and adaptive
     execution does not coalesce streaming shuffles, so a session-wide setting
     sized for large batch shuffles would give every micro-batch that many
-    tiny tasks. The default is the cluster's default parallelism (its cores).
+    tiny tasks. The default is the cluster's default parallelism (its cores), or
+    the shuffle partitions that the session sets itself if those are more.
     A query copies the session configuration when it starts, so the setting
     is restored right after.
     """
-    wanted = partitions or spark.sparkContext.defaultParallelism
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    wanted = partitions or max(chosen, spark.sparkContext.defaultParallelism)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
     try:

@@ -107,7 +107,9 @@ def read_output(spark, folder: str, schema: StructType | str, fmt: str = "parque
     """
     try:
         return spark.read.schema(schema).format(fmt).load(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

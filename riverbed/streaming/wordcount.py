@@ -4,7 +4,7 @@ per-window counts.
 All keep their state (the counts, and for topic sources the ids of records
 already seen) in the state store of the checkpoint, so a stopped query
 restarts where it left off: no record is counted twice or lost. All-time
-counts never expire; windowed counts release state behind a watermark.
+counts never expire; windowed counts never close a window.
 """
 
 from __future__ import annotations
@@ -198,25 +198,17 @@ def start_windowed_word_count(
     sink_dir: str,
     checkpoint: str,
     every: str = "1 hour",
-    lateness: str = "6 hours",
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Word counts per tumbling window of record time over a raw text-topic stream.
 
-    The watermark trails the latest record time by ``lateness``: records
-    older than that are dropped, and window and de-duplication state older
-    than that is released, so state stays bounded. Re-delivered copies carry
-    the same record time, so de-duplication within the watermark is exact for
-    every record that is counted. Update mode emits the new count of every
-    (window, word) that changed; each micro-batch lands in
+    Every record counts, however late it arrives: windows never close, and
+    their state grows with the windows and words seen. Update mode emits the
+    new count of every (window, word) that changed; each micro-batch lands in
     ``sink_dir/batch_id=N``, and the latest row per (window, word) is current.
     """
-    records = (
-        raw_stream.select("topic", "partition", "offset", "timestamp", "value")
-        .withWatermark("timestamp", lateness)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
+    records = dedupe_records(raw_stream.select("topic", "partition", "offset", "timestamp", "value"))
     counts = windowed_word_count(
         records.select("timestamp", decode_utf8("value").alias("value")), "value", "timestamp", every
     )

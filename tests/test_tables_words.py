@@ -92,9 +92,9 @@ def test_windowed_word_count(spark, tables):
     assert got == want
 
 
-def test_windowed_stream_equals_batch_with_long_lateness(spark, tables):
+def test_windowed_stream_equals_batch(spark, tables):
     batch = {tuple(r) for r in wordcount.windowed_word_count(spark, tables).collect()}
-    streamed = {tuple(r) for r in wordcount.windowed_word_count_stream(spark, tables, lateness="3650 days").collect()}
+    streamed = {tuple(r) for r in wordcount.windowed_word_count_stream(spark, tables).collect()}
     assert streamed == batch
 
 
