@@ -29,8 +29,8 @@ CAPACITY = 2048
 OPEN_SEQUENCES = 1024
 END_ID = 0
 #: Documents whose pieces are packed together by one task.
-PACK_DOCUMENTS = 200_000
-CACHED_CHUNKS = 500_000
+PACK_DOCUMENTS = 20_000
+CACHED_CHUNKS = 250_000
 
 
 #: How byte-level BPE definitions of this kind split text before merging bytes.
