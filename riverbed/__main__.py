@@ -22,6 +22,7 @@ JOBS = {
     "windowed_word_count": wordcount.windowed_word_count,
     "windowed_word_count_stream": wordcount.windowed_word_count_stream,
     "late_record_report": wordcount.late_record_report,
+    "feed_keywords": wordcount.feed_keywords,
     "word_count_changelog": wordcount.word_count_changelog,
     "word_count_job": wordcount.word_count_job,
     "running_word_count": wordcount.running_word_count,
@@ -36,6 +37,8 @@ JOBS = {
     "ip_blocklist_filter_stream": iplog.ip_blocklist_filter_stream,
     "ingest_log_lines": iplog.ingest_log_lines,
     "log_files_blocklist_job": iplog.log_files_blocklist_job,
+    "access_log_table_job": iplog.access_log_table_job,
+    "client_sessions_job": iplog.client_sessions_job,
     "greet_users": greeting.greet_users,
     "greet_customers": greeting.greet_customers,
     "greeting_job": greeting.greeting_job,
@@ -53,10 +56,14 @@ JOBS = {
     "decode_telemetry_stream": telemetry.decode_telemetry_stream,
     "telemetry_ingest_stream": telemetry.telemetry_ingest_stream,
     "rig_summary": telemetry.rig_summary,
+    "track_heatmap_job": telemetry.track_heatmap_job,
+    "rig_lap_summary": telemetry.rig_lap_summary,
     "read_records": records.read_records,
     "publish_records": records.publish_records,
     "dedupe_redelivered_records": records.dedupe_redelivered_records,
     "invalid_utf8_records": records.invalid_utf8_records,
+    "topic_audit_job": records.topic_audit_job,
+    "producer_retries": records.producer_retries,
 }
 
 

@@ -12,6 +12,8 @@ few vector operations per batch instead of 49 scalar reads per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
@@ -97,11 +99,10 @@ PACKET_DTYPE = np.dtype(
 )
 
 
-def telemetry_schema() -> T.StructType:
-    """Spark schema of the 49 decoded fields, in output order."""
-    return T.StructType(
-        [T.StructField(name, WIRE_TYPES[wire][2], True) for name, _o, wire in PACKET_FIELDS]
-    )
+def telemetry_schema(fields: Sequence[str] = FIELD_NAMES) -> T.StructType:
+    """Spark schema of the decoded fields, in the order asked for."""
+    wires = {name: wire for name, _o, wire in PACKET_FIELDS}
+    return T.StructType([T.StructField(name, WIRE_TYPES[wires[name]][2], True) for name in fields])
 
 
 def _fixed_width_bytes(packets: pa.Array) -> np.ndarray:
@@ -120,31 +121,12 @@ def _fixed_width_bytes(packets: pa.Array) -> np.ndarray:
     start, end = int(offsets[0]), int(offsets[-1])
     if end - start == n * width and np.all(np.diff(offsets) == width):
         return data[start:end]
-    # Values of other lengths should have been cut upstream; gather defensively.
-    rows = np.asarray(offsets[:-1], dtype=np.int64)[:, None] + np.arange(width)
-    return np.ascontiguousarray(data[rows]).reshape(-1)
+    raise ValueError(f"packets must be cut to {width} bytes before decoding")
 
 
-def decode_packet_batch(packets: pa.Array) -> list[pa.Array]:
-    """Decode an Arrow array of 323-byte packets into 49 Arrow arrays."""
+def decode_packet_batch(packets: pa.Array, fields: Sequence[str] = FIELD_NAMES) -> list[pa.Array]:
+    """Decode ``fields`` of an Arrow array of 323-byte packets, one Arrow array each."""
     raw = _fixed_width_bytes(packets)
     records = np.frombuffer(np.ascontiguousarray(raw), dtype=PACKET_DTYPE)
-    out = []
-    for name, _offset, wire in PACKET_FIELDS:
-        widened = records[name].astype(WIRE_TYPES[wire][1])
-        out.append(pa.array(widened))
-    return out
-
-
-def pack_packet(values: dict[str, float | int], length: int = 324) -> bytes:
-    """Encode one packet from field values (missing fields are zero).
-
-    The inverse of the decoder, used to publish or replay telemetry.
-    """
-    buf = np.zeros(1, dtype=PACKET_DTYPE)
-    for name, value in values.items():
-        buf[name] = value
-    raw = buf.tobytes()
-    if length >= PACKET_MIN_BYTES:
-        return raw + b"\x00" * (length - PACKET_MIN_BYTES)
-    return raw[:length]
+    wires = {name: wire for name, _offset, wire in PACKET_FIELDS}
+    return [pa.array(records[name].astype(WIRE_TYPES[wires[name]][1])) for name in fields]

@@ -25,12 +25,12 @@ from riverbed.functions.telemetry import (
 )
 
 
-def _decoder(keep: Sequence[str], packet_col: str):
+def _decoder(keep: Sequence[str], packet_col: str, names: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [batch.column(name) for name in keep]
-            fields = decode_packet_batch(batch.column(packet_col))
-            yield pa.RecordBatch.from_arrays(kept + fields, names=list(keep) + list(FIELD_NAMES))
+            fields = decode_packet_batch(batch.column(packet_col), names)
+            yield pa.RecordBatch.from_arrays(kept + fields, names=[*keep, *names])
 
     return run
 
@@ -40,10 +40,15 @@ def accepted(df: DataFrame, packet_col: str = "packet") -> DataFrame:
     return df.where(F.length(packet_col) >= PACKET_MIN_BYTES)
 
 
-def decode_packets(df: DataFrame, packet_col: str = "packet", keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Decode every packet of at least 323 bytes into the 49 typed fields.
+def decode_packets(
+    df: DataFrame,
+    packet_col: str = "packet",
+    keep: Sequence[str] = ("partition", "offset"),
+    fields: Sequence[str] = FIELD_NAMES,
+) -> DataFrame:
+    """Decode every packet of at least 323 bytes into typed fields, all 49 by default.
 
-    Output: the ``keep`` columns, then the fields in layout order. Shorter,
+    Output: the ``keep`` columns, then ``fields``; only those are decoded. Shorter,
     empty and null packets are left out (see :func:`packet_rejects`); bytes
     past 322 are cut before decoding, so longer packets decode the same way.
     Floats widen exactly to double and NaN stays NaN.
@@ -52,9 +57,9 @@ def decode_packets(df: DataFrame, packet_col: str = "packet", keep: Sequence[str
         *keep, F.substring(F.col(packet_col), 1, PACKET_MIN_BYTES).alias("__packet")
     )
     keep_fields = [df.schema[name] for name in keep]
-    schema = T.StructType(keep_fields + telemetry_schema().fields)
+    schema = T.StructType(keep_fields + telemetry_schema(fields).fields)
     ship_package(df.sparkSession)
-    return cut.mapInArrow(_decoder(list(keep), "__packet"), schema)
+    return cut.mapInArrow(_decoder(list(keep), "__packet", list(fields)), schema)
 
 
 def packet_rejects(df: DataFrame, packet_col: str = "packet", keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
@@ -80,7 +85,11 @@ def telemetry_json(decoded: DataFrame, keep: Sequence[str] = ("partition", "offs
     return decoded.select(*keep, json_object(FIELD_NAMES, FLOAT_FIELDS).alias("json"))
 
 
-def _finite(col: str):
+#: The fields that :func:`rig_report` reads.
+RIG_FIELDS = ("gameOn", "speed", "travel", "bestLap", "lapNumber")
+
+
+def finite(col: str):
     c = F.col(col)
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -96,15 +105,15 @@ def rig_report(decoded: DataFrame, rig_col: str = "rig") -> DataFrame:
     packets is reduced inside each task before the shuffle on the rig.
     """
     racing = F.col("gameOn") == F.lit(1)
-    speed_ok = _finite("speed")
+    speed_ok = finite("speed")
     return decoded.groupBy(F.col(rig_col).alias("rig")).agg(
         F.count(F.lit(1)).alias("packets"),
         F.count_if(racing).alias("race_on_packets"),
         F.count_distinct(F.when(racing, F.col("lapNumber"))).alias("laps"),
-        F.min(F.when(_finite("bestLap") & (F.col("bestLap") > 0), F.col("bestLap"))).alias("best_lap"),
+        F.min(F.when(finite("bestLap") & (F.col("bestLap") > 0), F.col("bestLap"))).alias("best_lap"),
         F.max(F.when(speed_ok, F.col("speed"))).alias("top_speed"),
         F.avg(F.when(racing & speed_ok, F.col("speed"))).alias("mean_race_speed"),
-        F.max(F.when(_finite("travel"), F.col("travel"))).alias("distance"),
+        F.max(F.when(finite("travel"), F.col("travel"))).alias("distance"),
     )
 
 

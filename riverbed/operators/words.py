@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.encoding import long_to_bytes, utf8_bytes
 from riverbed.functions.text import with_tokens
+from riverbed.operators.joins import broadcast_if_small
+from riverbed.session import ensure_checkpoint_dir
 
 # Largest number of changelog rows generated from one array; hot words are cut
 # into chunks of this many counts that are spread over tasks.
 CHANGELOG_CHUNK = 1 << 17
 # Changelog rows one task should emit; the task count follows from the total.
 CHANGELOG_ROWS_PER_TASK = 50_000_000
+# Feed totals (a name and a number each) are broadcast up to this many feeds.
+FEED_BROADCAST_ROWS = 100_000
 
 
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -149,3 +153,23 @@ def counts_as_topic_records(counts: DataFrame) -> DataFrame:
     return counts.select(
         utf8_bytes("word").alias("key"), long_to_bytes("count").alias("value")
     )
+
+
+def feed_keywords(df: DataFrame, feed_col: str, text_col: str) -> DataFrame:
+    """(feed, word, count, weight): how typical each word is of each feed.
+
+    The weight is the word's share of the feed's words times the logarithm of how many
+    times rarer than feeds the feeds with that word are; a word of every feed has
+    weight 0. Rows without a feed and empty tokens are left out. Counts are
+    checkpointed, so that totals are taken from them and no text is read twice.
+    """
+    tokens = with_tokens(df.where(F.col(feed_col).isNotNull()), text_col, keep=[feed_col])
+    tokens = tokens.select(F.col(feed_col).alias("feed"), F.explode_outer("tokens").alias("word")).where("word != ''")
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = tokens.groupBy("feed", "word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    totals = counts.groupBy("feed").agg(F.sum("count").alias("total"))
+    feeds = totals.count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("used_by"))
+    joined = counts.join(broadcast_if_small(totals, FEED_BROADCAST_ROWS), "feed").join(spread, "word")
+    weight = F.col("count") / F.col("total") * F.log(F.lit(feeds) / F.col("used_by"))
+    return joined.select("feed", "word", "count", weight.alias("weight"))

@@ -8,12 +8,15 @@ from which synthetic access-log lines are built.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riverbed.operators import blocklist as B
+from riverbed.functions.text import decode_utf8
+from riverbed.operators import accesslog, blocklist as B
 from riverbed.operators.partitioning import spread
 from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, output_dir, run_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
+from riverbed.sources.topics import RECORD_ID, dedupe_records
 from riverbed.streaming.records import read_blocklist_matches, start_blocklist_stream
 
 
@@ -102,6 +105,27 @@ def log_files_blocklist_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return kept
 
 
+def access_log_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the log topic as a typed table, one row per well-formed record; the written table.
+
+    All other records, null values included, go to a quarantine table beside it.
+    """
+    run = run_dir(output_dir(spark, "access-log-table", out_dir))
+    lines = load(spark, tables_dir, IPLOG_TOPIC).select(*RECORD_ID, decode_utf8("value").alias("value"))
+    fits = accesslog.is_well_formed(F.col("value"))
+    dedupe_records(lines.where(~fits)).write.parquet(f"{run}/quarantine")
+    fields = accesslog.access_log_fields(F.col("value"))
+    dedupe_records(lines.where(fits)).select("partition", "offset", *fields).write.parquet(f"{run}/access_log")
+    return spark.read.parquet(f"{run}/access_log")
+
+
+def client_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(client, started, ended, requests, blocked): the visits of every client in the log topic."""
+    client = F.make_valid_utf8(F.substring_index(F.col("value").cast("string"), " ", 1))
+    clients = load(spark, tables_dir, IPLOG_TOPIC).select(*RECORD_ID, "timestamp", client.alias("client"))
+    return accesslog.client_sessions(dedupe_records(clients.where("client != ''")))
+
+
 _BLOCKLIST_SQL = "('10','11','12','13','14','15','16','91','92','112','126','163','194','198','212','224')"
 
 # Reference SQL (DuckDB dialect): lines built from events, kept when the text

@@ -19,6 +19,8 @@ TEXT_TOPIC = "text_topic"
 IPLOG_TOPIC = "iplog_topic"
 USER_TOPIC = "user_topic"
 PACKET_TOPIC = "packet_topic"
+RACE_TOPIC = "race_topic"
+ALL_TOPICS = (TEXT_TOPIC, IPLOG_TOPIC, USER_TOPIC, PACKET_TOPIC, RACE_TOPIC)
 
 # Topic names the jobs read from and publish to.
 WORDCOUNT_INPUT = "wordcount-input"

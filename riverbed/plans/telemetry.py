@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.telemetry import PACKET_MIN_BYTES
 from riverbed.functions.text import decode_utf8
+from riverbed.operators.races import HEATMAP_FIELDS, LAP_FIELDS, lap_summary, track_heatmap
 from riverbed.operators.telemetry import (
+    RIG_FIELDS,
     decode_packets,
     json_messages,
     packet_rejects as rejects_of,
     rig_report,
     telemetry_json,
 )
-from riverbed.plans.tables import PACKET_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir, run_dir
+from riverbed.plans.tables import PACKET_TOPIC, RACE_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir, run_dir
 from riverbed.sinks.topics import append_lines, header_value, publish
 from riverbed.sources.topics import RECORD_ID, dedupe_records, packets
 from riverbed.streaming.telemetry import read_decoded, read_rendered, start_telemetry_stream
@@ -132,13 +134,28 @@ def fan_out(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     return topic.unionByName(archive)
 
 
+def _rig_packets(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """(partition, offset, rig, packet) per distinct record; the rig is the record key."""
+    raw = load(spark, tables_dir, topic).select(*RECORD_ID, "key", "value")
+    return dedupe_records(raw).select("partition", "offset", decode_utf8("key").alias("rig"), F.col("value").alias("packet"))
+
+
 def rig_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rig (the packet key): packets, race-on packets, laps, best lap, speeds, distance."""
-    raw = load(spark, tables_dir, PACKET_TOPIC)
-    unique = dedupe_records(raw.select(*RECORD_ID, "key", "value")).select(
-        "partition", "offset", decode_utf8("key").alias("rig"), F.col("value").alias("packet")
-    )
-    return rig_report(decode_packets(unique, keep=("partition", "offset", "rig")))
+    return rig_report(decode_packets(_rig_packets(spark, tables_dir, PACKET_TOPIC), keep=("rig",), fields=RIG_FIELDS))
+
+
+def track_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packets, speeds and braking per 50-metre square of ground, over both telemetry topics."""
+    raw = load(spark, tables_dir, PACKET_TOPIC).unionByName(load(spark, tables_dir, RACE_TOPIC))
+    unique = dedupe_records(raw.select(*RECORD_ID, F.col("value").alias("packet")))
+    return track_heatmap(decode_packets(unique, keep=(), fields=HEATMAP_FIELDS))
+
+
+def rig_lap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rig, race and lap: packets, share with the race on, top speed and lap time."""
+    packets = _rig_packets(spark, tables_dir, RACE_TOPIC)
+    return lap_summary(decode_packets(packets, keep=("partition", "offset", "rig"), fields=LAP_FIELDS))
 
 
 def _run_stream(spark: SparkSession, tables_dir: str, out: str, **kwargs) -> None:

@@ -86,6 +86,11 @@ def windowed_word_count_stream(spark: SparkSession, tables_dir: str, out_dir: st
     return latest_window_counts(read_window_updates(spark, f"{out}/counts"))
 
 
+def feed_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(feed, word, count, weight): how typical each word is of the feed (record key) that used it."""
+    return W.feed_keywords(unique_records(load(spark, tables_dir, TEXT_TOPIC)), "key", "value")
+
+
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records of the word-count topic: (topic, partition, offset, timestamp, latest_before, lag_seconds).
 

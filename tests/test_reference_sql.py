@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 import pytest
-from riverbed.plans import greeting, iplog, wordcount
+from riverbed.plans import greeting, iplog, records, wordcount
 
 CASES = [
     ("word_count", wordcount.word_count, wordcount.WORD_COUNT_SQL),
@@ -18,6 +18,8 @@ CASES = [
     ("greet_customers", greeting.greet_customers, greeting.GREET_CUSTOMERS_SQL),
     ("ip_filter_events", iplog.ip_filter_events, iplog.IP_FILTER_EVENTS_SQL),
     ("blocklist_hits_by_prefix", iplog.blocklist_hits_by_prefix, iplog.BLOCKLIST_HITS_BY_PREFIX_SQL),
+    ("topic_audit_job", records.topic_audit_job, records.TOPIC_AUDIT_SQL),
+    ("producer_retries", records.producer_retries, records.PRODUCER_RETRIES_SQL),
 ]
 
 
