@@ -1,14 +1,17 @@
 """Run one job over a tables folder from the command line.
 
-    python -m riverbed JOB TABLES_DIR [--out DIR] [--show N] [--master URL]
+    python -m riverbed JOB TABLES_DIR [--out DIR] [--work DIR] [--kafka NAME=VALUE] [--show N] [--master URL]
 
 The job's result is written as Parquet to ``--out`` (default: a fresh folder
 below the session's ``spark.checkpoint.dir``) and its first rows are shown.
+Jobs with sinks or a checkpoint keep them in ``--work``: with the same folder,
+a stream job continues where its last run stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from riverbed.plans import greeting, iplog, records, telemetry, wordcount
 from riverbed.session import build_session, work_dir
@@ -72,12 +75,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", default=None, help="folder for the result table")
+    parser.add_argument("--work", default=None, help="folder for the job's sinks and checkpoint")
+    parser.add_argument("--kafka", action="append", metavar="NAME=VALUE", help="read and write live topics with this Kafka option")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None, help="Spark master URL (default: from spark-submit)")
     args = parser.parse_args(argv)
+    job, options = JOBS[args.job], {}
+    if args.work:
+        options["out_dir"] = args.work
+    if args.kafka:
+        options["kafka"] = dict(option.split("=", 1) for option in args.kafka)
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {'--work' if name == 'out_dir' else '--kafka'}")
 
     spark = build_session(app_name=f"riverbed-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **options)
     out = args.out or work_dir(spark, f"result-{args.job}")
     result.write.mode("overwrite").parquet(out)
     print(f"result written to {out}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.text import decode_utf8
 from riverbed.operators import accesslog, blocklist as B
 from riverbed.operators.partitioning import spread
-from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, output_dir, run_dir
+from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, load_topic, output_dir, run_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
 from riverbed.sources.topics import RECORD_ID, dedupe_records
@@ -45,17 +45,20 @@ def ip_filter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.filter_event_lines(load(spark, tables_dir, "events"))
 
 
-def ip_blocklist_filter_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ip_blocklist_filter_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, kafka: dict[str, str] | None = None
+) -> DataFrame:
     """Filter the log topic with the built-in list and publish kept records unchanged.
 
     Kept records are written once as a table (the job's result, which also
-    cuts the lineage) and published from it to the output topic.
+    cuts the lineage) and published from it to the output topic. With ``kafka``
+    options both topics are live ones.
     """
     out = output_dir(spark, "ip-blocklist-filter-job", out_dir)
     run = run_dir(out)
-    B.filter_blocklisted(load(spark, tables_dir, IPLOG_TOPIC)).write.parquet(f"{run}/kept")
+    B.filter_blocklisted(load_topic(spark, tables_dir, IPLOG_TOPIC, kafka)).write.parquet(f"{run}/kept")
     kept = spark.read.parquet(f"{run}/kept")
-    publish(kept, f"{out}/{IPLOG_OUTPUT}", IPLOG_OUTPUT)
+    publish(kept, f"{out}/{IPLOG_OUTPUT}", IPLOG_OUTPUT, "kafka" if kafka else "parquet", kafka)
     return kept
 
 

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.session import work_dir
+from riverbed.sources.topics import read_topic
 
 TEXT_TOPIC = "text_topic"
 IPLOG_TOPIC = "iplog_topic"
@@ -22,6 +23,9 @@ PACKET_TOPIC = "packet_topic"
 RACE_TOPIC = "race_topic"
 ALL_TOPICS = (TEXT_TOPIC, IPLOG_TOPIC, USER_TOPIC, PACKET_TOPIC, RACE_TOPIC)
 
+# Files that one micro-batch takes up; at least one file, however large it is.
+MICRO_BATCH_BYTES = 64 << 30
+
 # Topic names the jobs read from and publish to.
 WORDCOUNT_INPUT = "wordcount-input"
 WORDCOUNT_OUTPUT = "wordcount-output"
@@ -30,6 +34,9 @@ IPLOG_OUTPUT = "iplog-output"
 USERS_TOPIC = "users-topic"
 TELEMETRY_OUTPUT = "quickstart"
 
+# The live topic that each topic table is landed from.
+LIVE_TOPICS = {TEXT_TOPIC: WORDCOUNT_INPUT, IPLOG_TOPIC: IPLOG_INPUT, USER_TOPIC: USERS_TOPIC}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -62,12 +69,19 @@ def stream_source(path: str) -> str:
 
 
 def load_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, max_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Read one table of a tables folder as a stream of its files."""
+    """Read one table of a tables folder as a stream of its files, at most ``max_bytes`` at a time."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes))
     return reader.parquet(stream_source(path))
+
+
+def load_topic(
+    spark: SparkSession, tables_dir: str, name: str, kafka: dict[str, str] | None = None, stream: bool = False
+) -> DataFrame:
+    """Read a topic table, or with ``kafka`` options the live topic that it is landed from."""
+    if kafka:
+        return read_topic(spark, LIVE_TOPICS[name], fmt="kafka", stream=stream, options=kafka)
+    return load_stream(spark, tables_dir, name) if stream else load(spark, tables_dir, name)

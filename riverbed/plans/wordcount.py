@@ -17,6 +17,7 @@ from riverbed.plans.tables import (
     WORDCOUNT_OUTPUT,
     load,
     load_stream,
+    load_topic,
     output_dir,
 )
 from riverbed.session import ensure_checkpoint_dir
@@ -119,20 +120,24 @@ def publish_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(target).select("key", "value")
 
 
-def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, kafka: dict[str, str] | None = None
+) -> DataFrame:
     """Count the word-count topic from its earliest record and publish the counts.
 
     Runs as a streaming query that processes everything available and stops;
     its checkpoint keeps consumer progress and counts, so running it again
     after new records land continues the totals instead of recounting. The
-    result is the latest published (word, count, value) per word.
+    result is the latest published (word, count, value) per word. With ``kafka``
+    options the live topic is read and the counts are published to Kafka as well.
     """
     out = output_dir(spark, "word-count-job", out_dir)
     query = start_running_word_count(
-        topic_text(load_stream(spark, tables_dir, TEXT_TOPIC)),
+        topic_text(load_topic(spark, tables_dir, TEXT_TOPIC, kafka, stream=True)),
         "value",
         f"{out}/{WORDCOUNT_OUTPUT}",
         f"{out}/checkpoint",
+        kafka_options=kafka,
     )
     query.awaitTermination()
     return latest_counts(read_count_updates(spark, f"{out}/{WORDCOUNT_OUTPUT}"))

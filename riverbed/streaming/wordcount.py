@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,11 +106,19 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     )
 
 
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine the equal words of each Arrow batch, so that hot words are small before the shuffle."""
+    for batch in batches:
+        counted = batch.column("word").value_counts()
+        yield pa.RecordBatch.from_arrays([counted.field("values"), counted.field("counts")], names=["word", "n"])
+
+
 def _changelog_state(chunk: int):
     """State update for one word bucket: the new count ranges of its words.
 
-    The state of a bucket is its words' totals as two parallel arrays. The
-    batch's tokens are counted with pandas, and for a word with total c and n
+    The state of a bucket is its words' totals as two parallel arrays. Counts
+    arrive combined and are added up frame by frame, so memory follows the
+    words of the bucket and not its tokens. For a word with total c and n
     new tokens the update returns the range (c+1, c+n), cut into pieces of at
     most ``chunk`` counts and listed in increasing order. The ranges are
     expanded to one row per count by the JVM, so Python handles a few rows
@@ -117,7 +126,9 @@ def _changelog_state(chunk: int):
     """
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = pd.concat([f["word"] for f in frames], ignore_index=True).value_counts(sort=False)
+        seen = pd.Series(dtype=np.int64)
+        for frame in frames:
+            seen = seen.add(frame.groupby("word", sort=False)["n"].sum(), fill_value=0)
         if state.exists:
             known_words, known_totals = state.get
             totals = pd.Series(np.asarray(known_totals, dtype=np.int64), index=pd.Index(known_words, dtype=object))
@@ -161,10 +172,9 @@ def start_word_count_changelog(
     for a checkpoint, and size it so a bucket holds a few thousand words.
     """
     ship_package(text_stream.sparkSession)
-    tokens = words(text_stream, text_col).withColumn(
-        "bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))
-    )
-    ranges = tokens.groupBy("bucket").applyInPandasWithState(
+    counted = words(text_stream, text_col).mapInArrow(_batch_counts, "word string, n bigint")
+    counted = counted.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    ranges = counted.groupBy("bucket").applyInPandasWithState(
         _changelog_state(chunk),
         outputStructType="word string, first bigint, last bigint",
         stateStructType="words array<string>, totals array<bigint>",
