@@ -9,38 +9,30 @@ from riverbed.functions.iplog import on_blocklist
 
 SESSION_GAP_MINUTES = 30
 
-_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _UTC_OFFSET = "[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
-_TIME = rf"[0-9]{{2}}/(?:{_MONTHS.replace(' ', '|')})/[0-9]{{4}}:{_CLOCK} {_UTC_OFFSET}"
-_LINE = rf'\A[^ ]++ [^ ]++ [^ ]++ \[{_TIME}\] "[^"]*+" [0-9]{{3}} (?:-|[0-9]{{1,18}}) "[^"]*+" "[^"]*+"\z'
+_TIME = rf"[0-9]{{2}}/(?:{_MONTHS})/[0-9]{{4}}:{_CLOCK} {_UTC_OFFSET}"
+_LINE = rf'\A[^ ]++ [^ ]++ [^ ]++ \[({_TIME})\] "[^"]*+" [0-9]{{3}} (?:-|[0-9]{{1,18}}) "[^"]*+" "[^"]*+"\z'
 
 
-def _split_line(line: Column) -> tuple[Column, Column]:
-    """The three leading fields with the rest of the line, and that rest cut at its quotes."""
-    head = F.split(line, " ", 4)
-    return head, F.split(F.get(head, F.lit(3)), '"')
-
-
-def _instant(stamp: Column) -> Column:
+def _instant(time: Column) -> Column:
     """The instant of a time like ``04/May/2026:10:00:00 +0200``; null if there is no such date."""
-    number = lambda at, size: F.substring(stamp, at, size).try_cast("int")
-    month = ((F.instr(F.lit(_MONTHS), F.substring(stamp, 4, 3)) + 3) / 4).cast("int")
-    local = F.try_make_timestamp(number(8, 4), month, number(1, 2), number(13, 2), number(16, 2), number(19, 2), F.lit("UTC"))
-    ahead = (number(23, 2) * 60 + number(25, 2)) * F.when(F.substring(stamp, 22, 1) == "-", -1).otherwise(1)
-    return F.timestamp_micros(F.unix_micros(local) - ahead.cast("long") * 60_000_000)
+    return F.try_to_timestamp(time, F.lit("dd/MMM/yyyy:HH:mm:ss xx"))
 
 
 def is_well_formed(line: Column) -> Column:
-    """Whether a line has all nine fields in their format, with a time that exists; false for null."""
-    _, parts = _split_line(line)
-    fits = F.regexp_like(line, F.lit(_LINE))
-    return F.coalesce(F.when(fits, _instant(F.substring(F.get(parts, F.lit(0)), 2, 26)).isNotNull()), F.lit(False))
+    """Whether a line has all nine fields in their format, with a time that exists; false for null.
+
+    One expression uses the line once, so that a filter runs one regular expression per row.
+    """
+    return _instant(F.regexp_extract(line, _LINE, 1)).isNotNull()
 
 
 def access_log_fields(line: Column) -> list[Column]:
-    """The typed fields of a well-formed line."""
-    head, parts = _split_line(line)
+    """The typed fields of a well-formed line: what stands between its first spaces, then between its quotes."""
+    head = F.split(line, " ", 4)
+    parts = F.split(F.get(head, F.lit(3)), '"')
     numbers = F.split(F.trim(F.get(parts, F.lit(2))), " ")
     return [
         *(F.get(head, F.lit(n)).alias(name) for n, name in enumerate(("client", "ident", "user"))),
