@@ -114,7 +114,8 @@ def access_log_table_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     All other records, null values included, go to a quarantine table beside it.
     """
     run = run_dir(output_dir(spark, "access-log-table", out_dir))
-    lines = load(spark, tables_dir, IPLOG_TOPIC).select(*RECORD_ID, decode_utf8("value").alias("value"))
+    raw = spread(load(spark, tables_dir, IPLOG_TOPIC).select(*RECORD_ID, "value"))
+    lines = raw.select(*RECORD_ID, decode_utf8("value").alias("value"))
     fits = accesslog.is_well_formed(F.col("value"))
     dedupe_records(lines.where(~fits)).write.parquet(f"{run}/quarantine")
     fields = accesslog.access_log_fields(F.col("value"))

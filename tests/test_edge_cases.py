@@ -290,3 +290,12 @@ def test_read_log_files_from_a_folder(spark):
     got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.value) for r in log_lines(files).collect())
     assert got == [("a.log", 1, "10.0.0.1 - -"), ("a.log", 2, "11.0.0.2 x"), ("a.log", 3, "z"),
                    ("b.log.1", 1, ""), ("b.log.1", 2, "")]
+
+
+def test_only_the_asked_fields_are_decoded(spark):
+    from riverbed.operators.telemetry import decode_packets
+
+    df = spark.createDataFrame([(1, bytearray(256) + b"\x00\x00\x20\x41" + bytearray(64))], "id int, packet binary")
+    got = decode_packets(df, keep=["id"], fields=["speed", "gameOn"])
+    assert got.columns == ["id", "speed", "gameOn"]
+    assert tuple(got.first()) == (1, 10.0, 0)
