@@ -7,8 +7,9 @@ counts; a document's arrivals end as soon as none can win a register any more.
 
 Documents that share a band of registers fall into one candidate group, through one
 row per document and band and never through pairs. Within a group the five-word
-shingles themselves decide; large groups are compared in blocks, so that a group of
-any size is spread over many tasks.
+shingles themselves decide. In a large group every text first meets one block of
+texts, which joins most near copies in work that grows with the group; after that only
+texts of different classes that share a band are compared, block by block.
 """
 
 from __future__ import annotations
@@ -123,6 +124,39 @@ def _verified(least: float):
     return run
 
 
+def _links(texts: DataFrame, tasks: DataFrame, least: float) -> DataFrame:
+    """Links that connect the similar texts of each task; ``tasks`` has ``copy`` and ``task``."""
+    tasks = stored(tasks, "tasks")
+    wanted = texts.join(tasks.select("copy"), "copy", "left_semi").dropDuplicates(["copy"])
+    return stored(wanted.join(tasks, "copy").groupBy("task").applyInArrow(_verified(least), "a long, b long"), "links")
+
+
+def _across(rows: DataFrame, block_texts: int) -> DataFrame:
+    """Tasks in which all texts of different classes meet that share a band.
+
+    ``rows`` has ``band``, ``copy`` and ``class``. A large class of a band is cut into
+    blocks that never meet each other; small classes are pooled, each whole in one pool.
+    """
+    mixed = rows.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rows = stored(rows.join(mixed.select("band"), "band"), "mixed")
+    classes = rows.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n")).withColumn("large", F.col("n") >= block_texts)
+    pools = classes.where("not large").groupBy("band").agg(F.ceil(F.sum("n") / block_texts).alias("pools"))
+    part = F.struct("large", F.when(F.col("large"), F.col("class")).otherwise(F.pmod("class", "pools")).alias("name"))
+    blocks = F.when(F.col("large"), F.ceil(F.col("n") / block_texts)).otherwise(1).cast("int")
+    classes = classes.join(pools, "band", "left").select("band", "class", part.alias("part"), blocks.alias("blocks"))
+
+    parts = classes.select("band", "part", "blocks").distinct()
+    met = parts.join(parts.select("band", F.col("part").alias("other"), F.col("blocks").alias("other_blocks")), "band")
+    met = met.where("part < other or (part = other and not part.large)")
+    met = met.select("band", "part", "other", "other_blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    met = met.select("band", "part", "block", "other", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("other_block"))
+    task = F.xxhash64("band", "part", "block", "other", "other_block").alias("task")
+    sides = F.array_distinct(F.array(F.struct("part", "block"), F.struct(F.col("other").alias("part"), F.col("other_block").alias("block"))))
+    met = met.select("band", task, F.explode(sides).alias("side")).select("band", "task", "side.*")
+    block = F.pmod(F.xxhash64("copy", F.lit(2)), "blocks").cast("int")
+    return rows.join(classes, ["band", "class"]).withColumn("block", block).join(met, ["band", "part", "block"]).select("copy", "task")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -148,11 +182,17 @@ def near_duplicates(
 
     members = groups.union(groups.select("root", "root").distinct()).toDF("copy", "root")
     sizes = groups.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("size"))
-    blocks = F.ceil(F.col("size") / block_texts).cast("int")
-    own = F.pmod(F.xxhash64("copy", F.lit(1)), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    members = members.join(sizes, "root").withColumn("blocks", blocks).select("copy", "root", F.explode(pairs).alias("pair"))
-    compared = texts.dropDuplicates(["copy"]).join(members, "copy").groupBy("root", "pair").applyInArrow(_verified(similarity), "a long, b long")
+    members = members.join(sizes, "root").withColumn("blocks", F.ceil(F.col("size") / block_texts).cast("int"))
+    block, last = F.pmod(F.xxhash64("copy", F.lit(1)), "blocks").cast("int"), F.col("blocks") - 1
+    meets = F.when(block == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(block))
+    near = _links(texts, members.select("copy", "root", F.explode(meets).alias("with")).select("copy", F.xxhash64("root", "with").alias("task")), similarity)
+
+    large = stored(members.where("blocks > 1").select("copy"), "large")
+    joined = components(near.join(large, F.col("a") == F.col("copy"), "left_semi"))
+    known = large.join(joined, F.col("copy") == F.col("node"), "left").select("copy", F.coalesce("root", "copy").alias("class"))
+    bands = signed.join(known, "copy").select(F.explode("bands").alias("band"), "copy", "class").distinct()
+    compared = near.union(_links(texts, _across(bands, block_texts), similarity))
+
     nodes = rows.where("text is not null").groupBy(F.col("copy").alias("node")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     named = class_ids(nodes, compared).withColumnRenamed("node", "copy")
     keyed = rows.select("id", F.when(F.col("text").isNotNull(), F.col("copy")).alias("copy"))

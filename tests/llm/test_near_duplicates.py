@@ -54,6 +54,22 @@ def test_equals_brute_force(docs_of, block_texts):
     assert all(r.kept == (r.doc_id == r.class_id) for r in out)
 
 
+def test_large_group_of_chained_texts(docs_of):
+    """Texts that each resemble only their neighbours, beside many copies of one that all differ."""
+    rng = random.Random(5)
+    words = [f"w{n}" for n in range(460)]
+    chain = [" ".join(words[at : at + 100]) for at in range(0, 360, 6)]
+    copies = [edited(rng, words[:100], 2) for _ in range(60)]
+    apart = [edited(rng, words[:100], 6) for _ in range(20)]
+    texts = [*chain, *copies, *apart]
+    rng.shuffle(texts)
+    known = [sets(t) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if len(known[i] & known[j]) >= 0.8 * len(known[i] | known[j])]
+    expected = classes(links, range(len(texts)))
+    assert 1 < len(set(expected.values())) < 40
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs_of(texts), block_texts=10).collect()} == expected
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     prints = rng.integers(1, 2**63, 300).astype(np.uint64)
