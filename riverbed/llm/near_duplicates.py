@@ -126,9 +126,7 @@ def _verified(least: float):
 
 def _links(texts: DataFrame, tasks: DataFrame, least: float) -> DataFrame:
     """Links that connect the similar texts of each task; ``tasks`` has ``copy`` and ``task``."""
-    tasks = stored(tasks, "tasks")
-    wanted = texts.join(tasks.select("copy"), "copy", "left_semi").dropDuplicates(["copy"])
-    return stored(wanted.join(tasks, "copy").groupBy("task").applyInArrow(_verified(least), "a long, b long"), "links")
+    return stored(texts.dropDuplicates(["copy"]).join(tasks, "copy").groupBy("task").applyInArrow(_verified(least), "a long, b long"), "links")
 
 
 def _across(rows: DataFrame, block_texts: int) -> DataFrame:
@@ -191,7 +189,7 @@ def near_duplicates(
     joined = components(near.join(large, F.col("a") == F.col("copy"), "left_semi"))
     known = large.join(joined, F.col("copy") == F.col("node"), "left").select("copy", F.coalesce("root", "copy").alias("class"))
     bands = signed.join(known, "copy").select(F.explode("bands").alias("band"), "copy", "class").distinct()
-    compared = near.union(_links(texts, _across(bands, block_texts), similarity))
+    compared = near.union(_links(texts.join(large, "copy", "left_semi"), _across(bands, block_texts), similarity))
 
     nodes = rows.where("text is not null").groupBy(F.col("copy").alias("node")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     named = class_ids(nodes, compared).withColumnRenamed("node", "copy")
