@@ -1,9 +1,11 @@
 """Near-duplicate documents: ProbMinHash signatures, banding, exact verification.
 
 A signature holds, for each of its registers, the shingle whose random arrival came
-first. Shingles arrive as Poisson processes whose rates are their counts in the
-document, so two registers agree with the probability Jaccard similarity of the
-counts; a document's arrivals end as soon as none can win a register any more.
+first. Shingles arrive as Poisson processes whose rates are their weights, so two
+registers agree with the probability Jaccard similarity of the weights; a document's
+arrivals end as soon as none can win a register any more. Here every distinct shingle
+weighs the same, however often a text repeats it. That makes the similarity the Jaccard
+similarity of the sets, by which documents are linked.
 
 Documents that share a band of registers fall into one candidate group, through one
 row per document and band and never through pairs. Within a group the five-word
@@ -71,8 +73,8 @@ def signatures(owner: np.ndarray, prints: np.ndarray, weights: np.ndarray, texts
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        owner, prints, counts = shingles(Words(part.column("text"), PLAIN))
-        signed = signatures(owner, prints, counts.astype(np.float64), part.num_rows, BANDS * BAND_ROWS)
+        owner, prints, _ = shingles(Words(part.column("text"), PLAIN))
+        signed = signatures(owner, prints, np.ones(len(prints)), part.num_rows, BANDS * BAND_ROWS)
         rows = signed.reshape(-1, BANDS, BAND_ROWS)
         band = np.zeros(rows.shape[:2], dtype=np.uint64) + mix(np.arange(BANDS, dtype=np.uint64))
         for k in range(BAND_ROWS):

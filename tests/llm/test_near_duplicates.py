@@ -70,6 +70,14 @@ def test_large_group_of_chained_texts(docs_of):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs_of(texts), block_texts=10).collect()} == expected
 
 
+def test_number_of_repeats_does_not_part_texts(docs_of):
+    """Texts of equal shingle sets, of which one repeats a line far more often."""
+    bodies = [" ".join(f"b{base}w{n}" for n in range(120)) for base in range(5)]
+    lines = [" " + " ".join(f"b{base}l{n}" for n in range(14)) for base in range(5)]
+    texts = [body + line * times for body, line in zip(bodies, lines) for times in (2, 50)]
+    assert [r.class_id for r in near_duplicates(docs_of(texts)).orderBy("doc_id").collect()] == [0, 0, 2, 2, 4, 4, 6, 6, 8, 8]
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     prints = rng.integers(1, 2**63, 300).astype(np.uint64)
