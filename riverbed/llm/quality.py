@@ -1,12 +1,16 @@
 """Choosing documents that resemble a target text, by importance resampling.
 
 Two generative models count hashed n-grams: one over the documents known to be good,
-one over raw text. A document's log ratio says how much likelier the first model makes
+one over all documents, as raw text. A document's log ratio says how much likelier the first model makes
 it, and the documents with the highest log ratios plus Gumbel noise are kept, which
 samples without replacement in proportion to the ratios.
 
 An n-gram only counts if its ratio is surely not one, so that what documents say
 doesn't outweigh what marks them, and long texts fare like short ones.
+
+Raw text is counted in two tables of hash buckets, whose size doesn't grow with the input.
+The smaller of an n-gram's two buckets is its count, so one that shares a bucket with a
+frequent n-gram is not taken for it.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from riverbed.session import ship_package
 
 #: The models are fitted on about this many labelled documents at most, drawn by a hash of their ids.
 FIT_DOCUMENTS = 30_000
+#: Buckets of each of the two tables that count raw text, and how many of them travel in one row.
+BUCKETS, BLOCK = 1 << 22, 1 << 10
 #: Standard errors, and factor, by which an n-gram's ratio must differ from one to count.
 SURE, FACTOR = 5.0, 2.0
 #: Power to which ratios are raised before sampling; the higher, the sharper the choice.
@@ -51,49 +57,129 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["print", "good", "n"])
 
 
+def _places(prints: np.ndarray) -> np.ndarray:
+    """Each fingerprint's bucket in the first and in the second table."""
+    most = np.uint64(BUCKETS)
+    return np.stack([prints % most, (prints >> np.uint64(32)) % most + most]).astype(np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per bucket, added up over the task; equal bytes of the counts stand together, which packs well."""
+    counts = np.zeros(2 * BUCKETS, dtype=np.uint32)
+    for part in slices(batches, "text"):
+        _, prints, _ = distinct(*_features(part.column("text")))
+        np.add.at(counts, _places(prints).ravel(), np.uint32(1))
+    used = np.flatnonzero(counts.reshape(-1, BLOCK).any(axis=1))
+    planes = counts.view(np.uint8).reshape(-1, BLOCK, 4)[used].transpose(0, 2, 1)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([p.tobytes() for p in planes], pa.binary())], names=["block", "counts"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            planes = np.frombuffer(counts.as_buffer(), dtype=np.uint8).reshape(4, BLOCK)
+            totals.setdefault(block, np.zeros(BLOCK, dtype=np.int64))[:] += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=["block", "counts"])
+
+
+def _sure(good: np.ndarray, expected: np.ndarray, share: float) -> np.ndarray:
+    return np.abs(good - expected) > SURE * np.sqrt(expected * (1 - share))
+
+
+class RawCounts:
+    """How many of all documents hold an n-gram, and which ``share`` of them is the target."""
+
+    def __init__(self, counts: np.ndarray, share: float):
+        self.counts, self.share = counts, share
+
+    def __getstate__(self) -> tuple[bytes, float]:
+        """Packed, as every executor gets a copy."""
+        return pa.compress(self.counts.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True), self.share
+
+    def __setstate__(self, state: tuple[bytes, float]) -> None:
+        planes = np.frombuffer(pa.decompress(state[0], 16 * BUCKETS, "zstd", asbytes=True), dtype=np.uint8)
+        self.counts, self.share = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel(), state[1]
+
+    def frequent(self) -> RawCounts:
+        """The same with only those buckets whose n-grams count if the target lacks them."""
+        telling = self.ratios(np.zeros(len(self.counts)), self.counts * self.share) != 0
+        return RawCounts(np.where(telling, self.counts, 0), self.share)
+
+    def expected(self, prints: np.ndarray) -> np.ndarray:
+        """Target documents that would hold each n-gram if it were as frequent there as in raw text."""
+        return self.counts[_places(prints)].min(axis=0) * self.share
+
+    def ratios(self, good: np.ndarray, expected: np.ndarray, sure: np.ndarray | bool = False) -> np.ndarray:
+        """Log ratios of n-grams in ``good`` target documents, 0 where the ratio may be one."""
+        ratio = np.log((good + 0.5) / (expected + 0.5))
+        return np.where((sure | _sure(good, expected, self.share)) & (np.abs(ratio) > np.log(FACTOR)), ratio, 0.0)
+
+
 class RatioModel:
-    """Log ratios of the n-grams that tell target text from raw text."""
+    """Log ratios of the n-grams that tell target text from raw text.
 
-    def __init__(self, prints: list[int], ratios: list[float]):
+    With ``raw``, an n-gram that is not listed is one that the target lacks.
+    """
+
+    def __init__(self, prints: list[int], ratios: list[float], raw: RawCounts | None = None):
         order = np.argsort(np.array(prints, dtype=np.int64).view(np.uint64))
         self.prints = np.array(prints, dtype=np.int64).view(np.uint64)[order]
         self.ratios = np.array(ratios, dtype=np.float64)[order]
+        self.raw = raw
+
+    def _ratios(self, prints: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(prints)) if self.raw is None else self.raw.ratios(np.zeros(len(prints)), self.raw.expected(prints))
+        if len(self.prints):
+            at = np.minimum(np.searchsorted(self.prints, prints), len(self.prints) - 1)
+            found = np.where(self.prints[at] == prints, self.ratios[at], found)
+        return found
 
     def score(self, texts: pa.Array) -> np.ndarray:
         owner, prints = _features(texts)
-        if not len(self.prints):
-            return np.zeros(len(texts))
-        at = np.minimum(np.searchsorted(self.prints, prints), len(self.prints) - 1)
-        known = self.prints[at] == prints
-        owner, prints, _ = distinct(owner[known], prints[known])
+        ratios = self._ratios(prints)
+        telling = np.flatnonzero(ratios)
+        owner, prints, _ = distinct(owner[telling], prints[telling])
         # Without any entry bincount returns whole numbers.
-        return np.bincount(owner, self.ratios[np.searchsorted(self.prints, prints)], minlength=len(texts)).astype(np.float64)
+        return np.bincount(owner, self._ratios(prints), minlength=len(texts)).astype(np.float64)
 
 
 def fit_ratio(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = FIT_DOCUMENTS) -> RatioModel:
-    """Fit both models on labelled documents: ``labels`` holds the id and a boolean ``good``.
+    """Fit both models: ``labels`` holds the id and a boolean ``good``.
 
-    The good ones are the target; all of them together stand for raw text. Labels
-    that are null are left out, and equal texts count once, as good if any is. The
-    model keeps only n-grams whose ratio is surely not one; with too few labels that
-    is none, and all documents are then alike.
+    The good ones are the target; all of ``docs``, labelled or not, are raw text. Labels
+    that are null are left out. Only n-grams whose ratio is surely not one count, be it by
+    all documents or by the labelled ones alone; with too few labels that is none, and all
+    documents are then alike.
     """
     ship_package(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), "good").where("id is not null and good is not null")
     chance = F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(max(known.count(), 1)))
     known = F.broadcast(known.where(chance < most).groupBy("id").agg(F.max("good").alias("good")))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    firsts = rows.join(known, "id").groupBy(F.xxhash64("text")).agg(F.min_by("id", F.struct(~F.col("good"), "id")).alias("id"), F.max("good").alias("good"))
-    firsts = stored(firsts.select("id", "good"), "labelled").dropDuplicates(["id"])
-    total, good = firsts.agg(F.count(F.lit(1)), F.count_if("good")).first()
-    counted = rows.join(F.broadcast(firsts), "id").select("text", "good").mapInArrow(_counts, "print long, good long, n long")
+    total, labelled, good = rows.join(known, "id", "left").agg(F.count(F.lit(1)), F.count("good"), F.count_if("good")).first()
+    if not good:
+        return RatioModel([], [])
+    counts = np.zeros((2 * BUCKETS // BLOCK, BLOCK), dtype=np.int64)
+    blocks = spread(rows.select("text")).mapInArrow(_blocks, "block long, counts binary").repartition("block")
+    for block, held in zip(*blocks.mapInArrow(_summed, "block long, counts binary").toArrow().columns):
+        counts[block.as_py()] = np.frombuffer(held.as_buffer(), dtype=np.int64)
+    raw = RawCounts(counts.ravel(), good / total)
+    shared, share = docs.sparkSession.sparkContext.broadcast(raw), good / labelled
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, held, n = (batch.column(name).to_numpy() for name in ("print", "good", "n"))
+            expected = shared.value.expected(prints.view(np.uint64))
+            ratios = shared.value.ratios(held, expected, _sure(held, n * share, share))
+            needed = (ratios != 0) | (shared.value.ratios(np.zeros(len(held)), expected) != 0)
+            yield pa.RecordBatch.from_arrays([pa.array(prints[needed]), pa.array(ratios[needed])], names=["print", "ratio"])
+
+    counted = rows.join(known, "id").select("text", "good").mapInArrow(_counts, "print long, good long, n long")
     counted = counted.groupBy("print").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    share = good / max(total, 1)
-    expected = F.col("n") * share
-    ratio = F.log((F.col("good") + 0.5) / (expected + 0.5))
-    telling = counted.where((F.abs(F.col("good") - expected) > SURE * F.sqrt(expected * (1 - share))) & (F.abs(ratio) > float(np.log(FACTOR))))
-    found = telling.select("print", ratio.alias("ratio")).collect()
-    return RatioModel([r.print for r in found], [r.ratio for r in found])
+    found = counted.mapInArrow(listed, "print long, ratio double").toArrow()
+    shared.destroy()
+    return RatioModel(found["print"].to_numpy(), found["ratio"].to_numpy(), raw.frequent())
 
 
 def with_log_ratio(docs: DataFrame, model: RatioModel, text_col: str = "text", name: str = "log_ratio") -> DataFrame:

@@ -28,6 +28,17 @@ def test_held_out_accuracy(spark, docs_of):
     assert resample(docs, model, keep=100).count() == 100 and resample(docs, model, keep=0).count() == 0
 
 
+def test_unlabelled_source_is_raw_text(spark, docs_of):
+    """Made-up listings of a kind that no label covers are told from the target by their number."""
+    rng = random.Random(4)
+    prose = [made_up(rng, False) for _ in range(600)]
+    listings = [" ".join(rng.choice(["sku", "qty", "lot", "bin"]) for _ in range(40)) for _ in range(400)]
+    docs = docs_of(prose + listings)
+    labels = spark.createDataFrame([(i, True) for i in range(300)], "doc_id long, good boolean")
+    kept = {r.doc_id for r in resample(docs, fit_ratio(docs, labels)).collect()}
+    assert len(kept & set(range(600))) >= 590 and not kept & set(range(600, 1000))
+
+
 def test_odd_tables(spark, docs_of):
     none = spark.createDataFrame([], "doc_id long, good boolean")
     docs = spark.createDataFrame([(None, "a"), (1, None), (1, "b"), (1, "b")], "doc_id long, text string").selectExpr("*", "1 as log_ratio", "2 as key")
