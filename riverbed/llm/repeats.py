@@ -1,12 +1,13 @@
-"""Removing passages that occur elsewhere, by relative Lempel-Ziv parsing.
-
-The corpus is its own reference. It is cut into blocks that its words choose, so
-the same passage yields the same blocks wherever it stands: the block of a window
-starts at the window's smallest phrase fingerprint. The index of block phrases
-shows where a document can continue by copying from the reference. There it is
-parsed greedily: a factor starts at the first window that occurs elsewhere and
-grows word by word for as long as each window that crosses its end, whatever
-source it comes from, occurs elsewhere too. Everything else is literal text.
+"""Removing passages that occur elsewhere, by counting fingerprints of word windows.
+
+A word goes if any window that covers it occurs more than once. That takes only the
+number of times each window occurs, not a place to copy it from, so no document is
+parsed against reference text and no machine has to hold any.
+
+Counting every window would shuffle one row per word. So the corpus is first cut into
+blocks that its words choose, and the same passage yields the same blocks wherever it
+stands: the block of a window starts at the window's smallest phrase fingerprint. Only
+windows whose block phrase occurs more than once are counted themselves.
 
 The shuffles carry fingerprints of phrases, combined before they are sent, so a
 passage that a third of all documents share costs each task one row.
