@@ -16,6 +16,7 @@ from riverbed.operators.partitioning import spread
 from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, load_topic, output_dir, run_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
+from riverbed.sources.deliveries import drop_copies
 from riverbed.sources.topics import RECORD_ID, dedupe_records
 from riverbed.streaming.records import read_blocklist_matches, start_blocklist_stream
 
@@ -111,16 +112,19 @@ def log_files_blocklist_job(spark: SparkSession, tables_dir: str, out_dir: str |
 def access_log_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the log topic as a typed table, one row per well-formed record; the written table.
 
-    All other records, null values included, go to a quarantine table beside it.
+    Each line is parsed once. The table is the part of ``records`` with ``well_formed``;
+    the other part holds all other records, null values included, with their text in ``rejected``.
     """
     run = run_dir(output_dir(spark, "access-log-table", out_dir))
     raw = spread(load(spark, tables_dir, IPLOG_TOPIC).select(*RECORD_ID, "value"))
-    lines = raw.select(*RECORD_ID, decode_utf8("value").alias("value"))
-    fits = accesslog.is_well_formed(F.col("value"))
-    dedupe_records(lines.where(~fits)).write.parquet(f"{run}/quarantine")
+    lines = drop_copies(raw).withColumn("value", decode_utf8("value"))
+    fits = F.coalesce(accesslog.is_well_formed(F.col("value")), F.lit(False))
     fields = accesslog.access_log_fields(F.col("value"))
-    dedupe_records(lines.where(fits)).select("partition", "offset", *fields).write.parquet(f"{run}/access_log")
-    return spark.read.parquet(f"{run}/access_log")
+    parsed = lines.select("topic", "partition", "offset", *fields, F.when(~fits, F.col("value")).alias("rejected"), fits.alias("well_formed"))
+    parsed.write.partitionBy("well_formed").parquet(f"{run}/records")
+    # Without any well-formed line there is no such part, so it is selected and not opened by its path.
+    kept = spark.read.schema(parsed.schema).parquet(f"{run}/records").where("well_formed")
+    return kept.drop("topic", "rejected", "well_formed")
 
 
 def client_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ the lineage: a lost executor re-reads the table instead of re-decoding.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ from riverbed.operators.telemetry import (
     rig_report,
     telemetry_json,
 )
+from riverbed.operators.partitioning import spread
 from riverbed.plans.tables import PACKET_TOPIC, RACE_TOPIC, TELEMETRY_OUTPUT, load, load_stream, output_dir, run_dir
 from riverbed.sinks.topics import append_lines, header_value, publish
+from riverbed.sources.deliveries import drop_copies
 from riverbed.sources.topics import RECORD_ID, dedupe_records, packets
 from riverbed.streaming.telemetry import read_decoded, read_rendered, start_telemetry_stream
 
@@ -35,9 +39,9 @@ def read_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _unique_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(partition, offset, packet) per distinct record: only what decoding needs is shuffled."""
-    raw = load(spark, tables_dir, PACKET_TOPIC).select(*RECORD_ID, "value")
-    return dedupe_records(raw).select("partition", "offset", F.col("value").alias("packet"))
+    """(partition, offset, packet) per distinct record: only ids and repeated packets are shuffled."""
+    raw = spread(load(spark, tables_dir, PACKET_TOPIC).select(*RECORD_ID, "value"))
+    return drop_copies(raw).select("partition", "offset", F.col("value").alias("packet"))
 
 
 def decode_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,28 +138,29 @@ def fan_out(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     return topic.unionByName(archive)
 
 
-def _rig_packets(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """(partition, offset, rig, packet) per distinct record; the rig is the record key."""
-    raw = load(spark, tables_dir, topic).select(*RECORD_ID, "key", "value")
-    return dedupe_records(raw).select("partition", "offset", decode_utf8("key").alias("rig"), F.col("value").alias("packet"))
+def _rig_fields(packets: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The record ids, ``rig`` (the record key) and chosen fields of each distinct packet.
+
+    Packets are decoded where they lie, so only these few columns are shuffled to drop copies.
+    """
+    raw = spread(packets.select(*RECORD_ID, decode_utf8("key").alias("rig"), F.col("value").alias("packet")))
+    return dedupe_records(decode_packets(raw, keep=(*RECORD_ID, "rig"), fields=fields))
 
 
 def rig_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rig (the packet key): packets, race-on packets, laps, best lap, speeds, distance."""
-    return rig_report(decode_packets(_rig_packets(spark, tables_dir, PACKET_TOPIC), keep=("rig",), fields=RIG_FIELDS))
+    return rig_report(_rig_fields(load(spark, tables_dir, PACKET_TOPIC), RIG_FIELDS))
 
 
 def track_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packets, speeds and braking per 50-metre square of ground, over both telemetry topics."""
     raw = load(spark, tables_dir, PACKET_TOPIC).unionByName(load(spark, tables_dir, RACE_TOPIC))
-    unique = dedupe_records(raw.select(*RECORD_ID, F.col("value").alias("packet")))
-    return track_heatmap(decode_packets(unique, keep=(), fields=HEATMAP_FIELDS))
+    return track_heatmap(_rig_fields(raw, HEATMAP_FIELDS))
 
 
 def rig_lap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rig, race and lap: packets, share with the race on, top speed and lap time."""
-    packets = _rig_packets(spark, tables_dir, RACE_TOPIC)
-    return lap_summary(decode_packets(packets, keep=("partition", "offset", "rig"), fields=LAP_FIELDS))
+    return lap_summary(_rig_fields(load(spark, tables_dir, RACE_TOPIC), LAP_FIELDS))
 
 
 def _run_stream(spark: SparkSession, tables_dir: str, out: str, **kwargs) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import decode_utf8
+from riverbed.sources.deliveries import RECORD_ID, drop_copies, first_deliveries
 
 TOPIC_SCHEMA = T.StructType(
     [
@@ -25,8 +26,6 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-RECORD_ID = ("topic", "partition", "offset")
-
 
 def read_topic(
     spark: SparkSession,
@@ -68,12 +67,13 @@ def dedupe_records(df: DataFrame) -> DataFrame:
     column, so any copy may survive; producer retries carry new offsets and stay.
 
     In batch the copies collapse with a hash aggregate over the (already
-    narrowed) columns, which combines map-side before the shuffle. On a stream
-    only the three id columns are kept as state (RocksDB), never expiring, so a
-    copy arriving any time later is still dropped.
+    narrowed) columns, which combines map-side before the shuffle;
+    :func:`~riverbed.sources.deliveries.drop_copies` moves less where nearly all of
+    a table's payloads are kept. On a stream the offsets seen are kept as ranges, never
+    expiring, so a copy arriving any time later is still dropped.
     """
     if df.isStreaming:
-        return df.dropDuplicates(list(RECORD_ID))
+        return first_deliveries(df)
     missing = [c for c in RECORD_ID if c not in df.columns]
     if missing:
         raise ValueError(f"record id columns missing: {missing}")
@@ -123,6 +123,6 @@ def packets(df: DataFrame) -> DataFrame:
 
     The bytes are unchanged (null stays null, any length); the sender key is dropped.
     """
-    return dedupe_records(df.select(*RECORD_ID, "timestamp", "value")).select(
+    return drop_copies(df.select(*RECORD_ID, "timestamp", "value")).select(
         "partition", "offset", "timestamp", F.col("value").alias("packet")
     )

@@ -8,8 +8,8 @@ Each micro-batch is decoded once, cached, and written to every sink:
 * the JSON-lines archive, the same way; its lines are rendered from the
   decoded rows, so the decoded table also says which packet each line came
   from (:func:`read_rendered`);
-* the JSON topic (a topic-layout folder or Kafka), appended; a retried batch
-  may publish again, which topic consumers tolerate (at least once).
+* the JSON topic: a topic-layout folder written the same way, or Kafka, where a
+  retried batch may publish again (at least once).
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def start_telemetry_stream(
                     if kafka_options:
                         messages.write.format("kafka").options(**kafka_options).save()
                     else:
-                        messages.write.mode("append").parquet(f"{out_dir}/topic")
+                        write_batch_dir(messages, f"{out_dir}/topic", batch_id)
             finally:
                 decoded.unpersist()
         finally:

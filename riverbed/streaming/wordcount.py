@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbed.functions.encoding import bytes_to_long, long_to_bytes, utf8_bytes
 from riverbed.functions.text import decode_utf8
@@ -29,9 +27,8 @@ from riverbed.sources.topics import dedupe_records
 # Largest count range in one row of the changelog state output; each range is
 # expanded to one row per count by the JVM, so no array exceeds this size.
 EMIT_CHUNK = 1 << 16
-# Number of hash buckets that hold the per-word totals of the changelog state;
-# size it so that a bucket holds a few thousand words.
-STATE_BUCKETS = 1024
+# Local property of a streaming task: the number of its micro-batch, the same when one is replayed.
+BATCH_NUMBER = "streaming.sql.batchId"
 
 
 def topic_text(raw_stream: DataFrame) -> DataFrame:
@@ -113,39 +110,32 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([counted.field("values"), counted.field("counts")], names=["word", "n"])
 
 
-def _changelog_state(chunk: int):
-    """State update for one word bucket: the new count ranges of its words.
+def _partition_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word of a partition, with the number of the micro-batch."""
+    held = pa.Table.from_batches(batches, pa.schema([("word", pa.string()), ("n", pa.int64())]))
+    counted = held.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+    number = pa.scalar(int(TaskContext.get().getLocalProperty(BATCH_NUMBER)), pa.int64())
+    yield from counted.append_column("batch", pa.repeat(number, len(counted))).to_batches()
 
-    The state of a bucket is its words' totals as two parallel arrays. Counts
-    arrive combined and are added up frame by frame, so memory follows the
-    words of the bucket and not its tokens. For a word with total c and n
-    new tokens the update returns the range (c+1, c+n), cut into pieces of at
-    most ``chunk`` counts and listed in increasing order. The ranges are
-    expanded to one row per count by the JVM, so Python handles a few rows
-    per word instead of one per token.
+
+def count_ranges(text_stream: DataFrame, text_col: str) -> DataFrame:
+    """(word, last, n): the total of each word that a micro-batch holds, and how many of its tokens are new.
+
+    The counts are a streaming aggregation with one state entry per word, so a
+    micro-batch reads and writes the entries of its own words only. Each word reaches it in
+    one row per micro-batch, and the row of the latest micro-batch tells what is new.
     """
+    ship_package(text_stream.sparkSession)
+    counted = words(text_stream, text_col).mapInArrow(_batch_counts, "word string, n bigint")
+    counted = counted.repartition("word").mapInArrow(_partition_counts, "word string, n bigint, batch bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("last"), F.max_by("n", "batch").alias("n"))
+
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = pd.Series(dtype=np.int64)
-        for frame in frames:
-            seen = seen.add(frame.groupby("word", sort=False)["n"].sum(), fill_value=0)
-        if state.exists:
-            known_words, known_totals = state.get
-            totals = pd.Series(np.asarray(known_totals, dtype=np.int64), index=pd.Index(known_words, dtype=object))
-        else:
-            totals = pd.Series(dtype=np.int64)
-        before = totals.reindex(seen.index, fill_value=0).to_numpy(dtype=np.int64)
-        added = seen.to_numpy(dtype=np.int64)
-        pieces = -(-added // chunk)
-        word_at = np.repeat(np.arange(len(added)), pieces)
-        piece = np.arange(len(word_at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first = before[word_at] + 1 + piece * chunk
-        last = np.minimum(first + chunk - 1, before[word_at] + added[word_at])
-        yield pd.DataFrame({"word": seen.index.to_numpy(dtype=object)[word_at], "first": first, "last": last})
-        totals = totals.add(seen, fill_value=0).astype(np.int64)
-        state.update((totals.index.tolist(), totals.to_numpy().tolist()))
-
-    return update
+def expand_ranges(ranges: DataFrame, chunk: int = EMIT_CHUNK) -> DataFrame:
+    """One row per count, in increasing order: (word, last - n + 1) .. (word, last)."""
+    first = F.explode(F.sequence(F.col("last") - F.col("n") + 1, "last", F.lit(chunk))).alias("first")
+    pieces = ranges.select("word", first, "last")
+    return pieces.select("word", F.explode(F.sequence("first", F.least("last", F.col("first") + chunk - 1))).alias("count"))
 
 
 def start_word_count_changelog(
@@ -157,34 +147,19 @@ def start_word_count_changelog(
     trigger: dict | None = None,
     chunk: int = EMIT_CHUNK,
     kafka_options: dict[str, str] | None = None,
-    buckets: int = STATE_BUCKETS,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit every successive count of every word, one row per token.
 
-    Words are hashed into ``buckets`` state groups, so the Python state
-    function runs once per touched bucket and micro-batch rather than once
-    per word. A micro-batch with n new tokens of a word whose total is c emits
-    (word, c+1) .. (word, c+n) consecutively and in increasing order, and
-    stores c+n. Batches are written in order, so a consumer sees each word's
-    counts increase. Each batch lands in ``sink_dir/batch_id=N`` (replays
-    overwrite). The bucket count is part of the state layout: keep it fixed
-    for a checkpoint, and size it so a bucket holds a few thousand words.
+    A micro-batch with n new tokens of a word whose total is c emits (word, c+1) .. (word, c+n)
+    consecutively and in increasing order. Batches are written in order, so a consumer
+    sees each word's counts increase. Each batch lands in ``sink_dir/batch_id=N`` (replays
+    overwrite). Ranges of more than ``chunk`` counts are expanded in pieces.
     """
-    ship_package(text_stream.sparkSession)
-    counted = words(text_stream, text_col).mapInArrow(_batch_counts, "word string, n bigint")
-    counted = counted.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
-    ranges = counted.groupBy("bucket").applyInPandasWithState(
-        _changelog_state(chunk),
-        outputStructType="word string, first bigint, last bigint",
-        stateStructType="words array<string>, totals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    changelog = ranges.select("word", F.explode(F.sequence("first", "last")).alias("count"))
+    ranges = count_ranges(text_stream, text_col)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
+        out = expand_ranges(batch, chunk).select(
             utf8_bytes("word").alias("key"),
             long_to_bytes("count").alias("value"),
             F.lit(topic).alias("topic"),
@@ -193,9 +168,9 @@ def start_word_count_changelog(
         )
         _write_counts(out, sink_dir, batch_id, kafka_options)
 
-    with stream_partitions(changelog.sparkSession, state_partitions):
+    with stream_partitions(text_stream.sparkSession, state_partitions):
         return (
-            changelog.writeStream.outputMode("append")
+            ranges.writeStream.outputMode("update")
             .foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger))

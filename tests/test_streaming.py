@@ -179,3 +179,37 @@ def test_state_partitions_are_sized_for_streams(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = f"{work}/ck/state/0".removeprefix("file:")
     assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
+
+
+def test_changelog_writes_the_state_of_its_own_words(spark):
+    work = work_dir(spark, "test-state-size")
+    landing = f"{work}/landing"
+    written = []
+    for wave, text in enumerate([b" ".join(b"w%d" % n for n in range(500)), b" ".join(b"w%d w%d" % (n, n) for n in range(10))]):
+        _land(spark, landing, [(0, wave, text)])
+        query = start_word_count_changelog(
+            topic_text(read_topic(spark, landing, stream=True)), "value", f"{work}/log", f"{work}/ck"
+        )
+        query.awaitTermination()
+        counts = [o["numRowsUpdated"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "stateStoreSave"]
+        written.append(sum(counts))
+    assert written == [500, 10]
+    assert _batches(spark, f"{work}/log")[1] == sorted((f"w{n}", c) for n in range(10) for c in (2, 3))
+
+
+def test_replayed_telemetry_batch_is_published_once(spark):
+    import pyarrow.fs as pafs
+
+    work = work_dir(spark, "test-replay")
+    packet = bytearray(324)
+    rows = [(None, packet, "telemetry-raw", 0, n, None, 0) for n in range(5)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{work}/landing")
+    for attempt in range(2):
+        start_telemetry_stream(read_topic(spark, f"{work}/landing", stream=True), f"{work}/out", f"{work}/ck").awaitTermination()
+        if attempt == 0:
+            # Without its commit the batch runs again, as after a crash between writing and committing.
+            fs, base = pafs.FileSystem.from_uri(f"{work}/ck" if "://" in work or work.startswith("file:") else f"file://{work}/ck")
+            fs.delete_file(f"{base}/commits/0")
+            for crc in [f for f in fs.get_file_info(pafs.FileSelector(f"{base}/commits")) if f.base_name.startswith(".0")]:
+                fs.delete_file(crc.path)
+    assert spark.read.parquet(f"{work}/out/topic").count() == 5

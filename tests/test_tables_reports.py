@@ -57,7 +57,7 @@ def test_access_log_table(spark, tables, tmp_path):
             want[(r["partition"], r["offset"])] = (*entry[:3], _micros(entry[3]), *entry[4:])
     rows = _naive(iplog.access_log_table_job(spark, tables, str(tmp_path)), "time").collect()
     assert {(r[0], r[1]): tuple(r[2:]) for r in rows} == want and len(rows) == len(want)
-    assert spark.read.parquet(f"{tmp_path}/runs/*/quarantine").count() == len(records) - len(want)
+    assert spark.read.parquet(f"{tmp_path}/runs/*/records/well_formed=false").count() == len(records) - len(want)
 
 
 def test_access_log_edges(spark):
