@@ -77,15 +77,15 @@ class CachedTokenizer:
         names = _byte_names()
         ranks = {bytes(names[c] for c in token): rank for token, rank in read["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.first, self.spaced = ChunkIds(self.encoding, ""), ChunkIds(self.encoding, " ")
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
         if len(self.first) + len(self.spaced) > CACHED_CHUNKS:
-            self._forget()
+            self.forget()
         if re.search(r"\s ", text):
             return b"".join(map(self.first.__getitem__, re.split(r"(?<=\S)(?= )", text)))
         start, *rest = text.split(" ")
@@ -141,6 +141,8 @@ def token_pieces(
                 edges = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(ids), np.int32))))
             yield pa.RecordBatch.from_arrays(columns, names=["id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
+        # The worker process goes on to other tasks.
+        encoder.forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids

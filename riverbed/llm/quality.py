@@ -32,6 +32,8 @@ from riverbed.session import ship_package
 FIT_DOCUMENTS = 30_000
 #: Buckets of each of the two tables that count raw text, and how many of them travel in one row.
 BUCKETS, BLOCK = 1 << 22, 1 << 10
+#: Rows of counts that a task sends at a time, and counts that are packed together: about 1 MB each.
+SENT, PACKED = 1 << 8, 1 << 18
 #: Standard errors, and factor, by which an n-gram's ratio must differ from one to count.
 SURE, FACTOR = 5.0, 2.0
 #: Power to which ratios are raised before sampling; the higher, the sharper the choice.
@@ -69,9 +71,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         _, prints, _ = distinct(*_features(part.column("text")))
         np.add.at(counts, _places(prints).ravel(), np.uint32(1))
-    used = np.flatnonzero(counts.reshape(-1, BLOCK).any(axis=1))
-    planes = counts.view(np.uint8).reshape(-1, BLOCK, 4)[used].transpose(0, 2, 1)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([p.tobytes() for p in planes], pa.binary())], names=["block", "counts"])
+    counts = counts.reshape(-1, BLOCK)
+    used = np.flatnonzero(counts.any(axis=1))
+    for at in np.split(used, range(SENT, len(used), SENT)):
+        planes = counts[at].view(np.uint8).reshape(-1, BLOCK, 4).transpose(0, 2, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([p.tobytes() for p in planes], pa.binary())], names=["block", "counts"])
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +97,19 @@ class RawCounts:
     def __init__(self, counts: np.ndarray, share: float):
         self.counts, self.share = counts, share
 
-    def __getstate__(self) -> tuple[bytes, float]:
-        """Packed, as every executor gets a copy."""
-        return pa.compress(self.counts.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True), self.share
-
-    def __setstate__(self, state: tuple[bytes, float]) -> None:
-        planes = np.frombuffer(pa.decompress(state[0], 16 * BUCKETS, "zstd", asbytes=True), dtype=np.uint8)
-        self.counts, self.share = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel(), state[1]
+    def __getstate__(self) -> tuple[list[bytes], str, float]:
+        """Packed, as every executor gets a copy; in 32 bits where all counts fit."""
+        counts = self.counts.astype(np.uint32 if self.counts.max(initial=0) < 1 << 32 else np.int64)
+        parts = (counts[n : n + PACKED].view(np.uint8).reshape(-1, counts.itemsize).T for n in range(0, len(counts), PACKED))
+        return [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts], counts.dtype.str, self.share
+
+    def __setstate__(self, state: tuple[list[bytes], str, float]) -> None:
+        parts, kind, self.share = state
+        self.counts = np.empty(2 * BUCKETS, np.dtype(kind))
+        for n, part in enumerate(parts):
+            room = self.counts[n * PACKED : (n + 1) * PACKED]
+            planes = np.frombuffer(pa.decompress(part, room.nbytes, "zstd", asbytes=True), dtype=np.uint8)
+            room.view(np.uint8).reshape(-1, room.itemsize)[:] = planes.reshape(room.itemsize, -1).T
 
     def frequent(self) -> RawCounts:
         """The same with only those buckets whose n-grams count if the target lacks them."""
