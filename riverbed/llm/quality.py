@@ -84,7 +84,22 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
             planes = np.frombuffer(counts.as_buffer(), dtype=np.uint8).reshape(4, BLOCK)
             totals.setdefault(block, np.zeros(BLOCK, dtype=np.int64))[:] += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=["block", "counts"])
+    packed = [_narrow(t).tobytes() for t in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in 32 bits if they fit."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.int64, copy=False)
+
+
+def _collected(blocks: DataFrame) -> np.ndarray:
+    """The counts of both tables from the summed rows of their blocks."""
+    counts = np.zeros((2 * BUCKETS // BLOCK, BLOCK), dtype=np.int64)
+    for block, held in zip(*blocks.toArrow().columns):
+        raw = held.as_buffer()
+        counts[block.as_py()] = np.frombuffer(raw, dtype=np.uint32 if raw.size == 4 * BLOCK else np.int64)
+    return _narrow(counts.ravel())
 
 
 def _sure(good: np.ndarray, expected: np.ndarray, share: float) -> np.ndarray:
@@ -99,7 +114,7 @@ class RawCounts:
 
     def __getstate__(self) -> tuple[list[bytes], str, float]:
         """Packed, as every executor gets a copy; in 32 bits where all counts fit."""
-        counts = self.counts.astype(np.uint32 if self.counts.max(initial=0) < 1 << 32 else np.int64)
+        counts = _narrow(self.counts)
         parts = (counts[n : n + PACKED].view(np.uint8).reshape(-1, counts.itemsize).T for n in range(0, len(counts), PACKED))
         return [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts], counts.dtype.str, self.share
 
@@ -113,8 +128,11 @@ class RawCounts:
 
     def frequent(self) -> RawCounts:
         """The same with only those buckets whose n-grams count if the target lacks them."""
-        telling = self.ratios(np.zeros(len(self.counts)), self.counts * self.share) != 0
-        return RawCounts(np.where(telling, self.counts, 0), self.share)
+        counts = self.counts.copy()
+        for n in range(0, len(counts), PACKED):
+            part = counts[n : n + PACKED]
+            part[self.ratios(np.zeros(len(part)), part * self.share) == 0] = 0
+        return RawCounts(counts, self.share)
 
     def expected(self, prints: np.ndarray) -> np.ndarray:
         """Target documents that would hold each n-gram if it were as frequent there as in raw text."""
@@ -170,11 +188,8 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     total, labelled, good = rows.join(known, "id", "left").agg(F.count(F.lit(1)), F.count("good"), F.count_if("good")).first()
     if not good:
         return RatioModel([], [])
-    counts = np.zeros((2 * BUCKETS // BLOCK, BLOCK), dtype=np.int64)
     blocks = spread(rows.select("text")).mapInArrow(_blocks, "block long, counts binary").repartition("block")
-    for block, held in zip(*blocks.mapInArrow(_summed, "block long, counts binary").toArrow().columns):
-        counts[block.as_py()] = np.frombuffer(held.as_buffer(), dtype=np.int64)
-    raw = RawCounts(counts.ravel(), good / total)
+    raw = RawCounts(_collected(blocks.mapInArrow(_summed, "block long, counts binary")), good / total)
     shared, share = docs.sparkSession.sparkContext.broadcast(raw), good / labelled
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
