@@ -23,8 +23,8 @@ from riverbed.plans.tables import (
 from riverbed.session import ensure_checkpoint_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.topics import unique_records
+from riverbed.streaming.snapshots import read_latest_counts
 from riverbed.streaming.wordcount import (
-    latest_counts,
     latest_window_counts,
     read_count_updates,
     read_window_updates,
@@ -140,7 +140,7 @@ def word_count_job(
         kafka_options=kafka,
     )
     query.awaitTermination()
-    return latest_counts(read_count_updates(spark, f"{out}/{WORDCOUNT_OUTPUT}"))
+    return read_latest_counts(spark, f"{out}/{WORDCOUNT_OUTPUT}")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,7 +150,7 @@ def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
         load_stream(spark, tables_dir, "documents"), "text", f"{out}/updates", f"{out}/checkpoint"
     )
     query.awaitTermination()
-    return latest_counts(read_count_updates(spark, f"{out}/updates")).select("word", "count")
+    return read_latest_counts(spark, f"{out}/updates").select("word", "count")
 
 
 def word_count_changelog_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

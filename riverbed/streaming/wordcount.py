@@ -23,6 +23,7 @@ from riverbed.operators.words import count_words, windowed_word_count, words
 from riverbed.session import ship_package, stream_partitions
 from riverbed.sinks.topics import read_output, write_batch_dir
 from riverbed.sources.topics import dedupe_records
+from riverbed.streaming.snapshots import COUNT_UPDATES_SCHEMA, SNAPSHOT_EVERY, write_snapshot
 
 # Largest count range in one row of the changelog state output; each range is
 # expanded to one row per count by the JVM, so no array exceeds this size.
@@ -50,6 +51,7 @@ def start_running_word_count(
     trigger: dict | None = None,
     kafka_options: dict[str, str] | None = None,
     state_partitions: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep an all-time count per word and emit the changed words of each micro-batch.
 
@@ -57,7 +59,9 @@ def start_running_word_count(
     changed. Each batch lands in ``sink_dir/batch_id=N`` in topic layout
     (key = word bytes, value = 8-byte big-endian count, topic) plus plain
     ``word``/``count`` columns; a replayed batch overwrites its own folder.
-    With ``kafka_options`` the batch is also sent to the Kafka topic.
+    With ``kafka_options`` the batch is also sent to the Kafka topic. Every
+    ``snapshot_every`` batches the latest counts are written as a snapshot beside
+    ``sink_dir`` (:func:`~riverbed.streaming.snapshots.read_latest_counts`).
     """
     counts = count_words(text_stream, text_col)
 
@@ -70,6 +74,8 @@ def start_running_word_count(
             "count",
         )
         _write_counts(out, sink_dir, batch_id, kafka_options)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, sink_dir, batch_id)
 
     with stream_partitions(counts.sparkSession, state_partitions):
         return (
@@ -219,8 +225,7 @@ def latest_window_counts(updates: DataFrame) -> DataFrame:
     return latest
 
 
-# Columns of the batch folders written by the word-count streams.
-COUNT_UPDATES_SCHEMA = "key binary, value binary, topic string, word string, count bigint, batch_id bigint"
+# Columns of the batch folders written by the windowed word count.
 WINDOW_UPDATES_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint, batch_id bigint"
 
 

@@ -213,3 +213,23 @@ def test_replayed_telemetry_batch_is_published_once(spark):
             for crc in [f for f in fs.get_file_info(pafs.FileSelector(f"{base}/commits")) if f.base_name.startswith(".0")]:
                 fs.delete_file(crc.path)
     assert spark.read.parquet(f"{work}/out/topic").count() == 5
+
+
+def test_snapshots_and_state_hold_the_latest_counts(spark):
+    from riverbed.streaming.snapshots import counts_in_checkpoint, read_latest_counts
+
+    work = work_dir(spark, "test-snapshots")
+    landing, total = f"{work}/landing", {}
+    for wave in range(5):
+        _land(spark, landing, [(0, wave, b"a b%d" % (wave % 2))])
+        text = topic_text(read_topic(spark, landing, stream=True))
+        start_running_word_count(text, "value", f"{work}/counts", f"{work}/ck", snapshot_every=2).awaitTermination()
+        for word in ("a", f"b{wave % 2}"):
+            total[word] = total.get(word, 0) + 1
+        latest = read_latest_counts(spark, f"{work}/counts")
+        assert {r.word: r["count"] for r in latest.collect()} == total
+        assert {r.word: r["count"] for r in counts_in_checkpoint(spark, f"{work}/ck").collect()} == total
+    assert {r.word: r["count"] for r in counts_in_checkpoint(spark, f"{work}/ck", 1).collect()} == {"a": 2, "b0": 1, "b1": 1}
+    # The snapshot after batch 3 and batch 4 are all that is opened.
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id#" in plan and "> 3)" in plan and "= 3)" in plan
