@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.text import decode_utf8
 from riverbed.operators import accesslog, blocklist as B
 from riverbed.operators.partitioning import spread
+from riverbed.operators.traffic import network_traffic, page_traffic
 from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, load_topic, output_dir, run_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
@@ -127,11 +128,26 @@ def access_log_table_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return kept.drop("topic", "rejected", "well_formed")
 
 
-def client_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(client, started, ended, requests, blocked): the visits of every client in the log topic."""
+def _clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids, ``timestamp`` and ``client`` of each distinct log record that has a client."""
     client = F.make_valid_utf8(F.substring_index(F.col("value").cast("string"), " ", 1))
     clients = load(spark, tables_dir, IPLOG_TOPIC).select(*RECORD_ID, "timestamp", client.alias("client"))
-    return accesslog.client_sessions(dedupe_records(clients.where("client != ''")))
+    return dedupe_records(clients.where("client != ''"))
+
+
+def client_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(client, started, ended, requests, blocked): the visits of every client in the log topic."""
+    return accesslog.client_sessions(_clients(spark, tables_dir))
+
+
+def network_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per network of 8, 16 and 24 bits, so that blocking can be narrower than a first octet."""
+    return network_traffic(_clients(spark, tables_dir))
+
+
+def page_traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests, clients, errors and response sizes per page and day of the access log."""
+    return page_traffic(access_log_table_job(spark, tables_dir, out_dir))
 
 
 _BLOCKLIST_SQL = "('10','11','12','13','14','15','16','91','92','112','126','163','194','198','212','224')"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riverbed.operators import words as W
 from riverbed.operators.lateness import late_records
 from riverbed.operators.partitioning import spread
+from riverbed.operators.phrases import phrase_counts, phrases, trending_words
 from riverbed.plans.tables import (
     TEXT_TOPIC,
     WORDCOUNT_OUTPUT,
@@ -92,6 +93,17 @@ def feed_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.feed_keywords(unique_records(load(spark, tables_dir, TEXT_TOPIC)), "key", "value")
 
 
+def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(first, second, count, lift): the set phrases of the word-count topic."""
+    ensure_checkpoint_dir(spark)
+    return phrases(phrase_counts(_topic_values(spark, tables_dir), "value").checkpoint())
+
+
+def trending_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, word, count, previous, trend): words of the word-count topic that rise or fall from day to day."""
+    return trending_words(unique_records(load(spark, tables_dir, TEXT_TOPIC), columns=("timestamp", "value")), "value", "timestamp")
+
+
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records of the word-count topic: (topic, partition, offset, timestamp, latest_before, lag_seconds).
 
