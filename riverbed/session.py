@@ -16,6 +16,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -112,6 +113,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Hand rows to Python workers in Arrow batches of at most ``most`` bytes.
+
+    Spark's own bound is 64 MB, which tables of long texts reach, and the executor and
+    its worker each hold several batches at a time. The setting stays for the session;
+    one that is lower already is kept.
+    """
+    held = spark.conf.get(BATCH_SETTING, None) or ""
+    if not held.rstrip("b").isdigit() or int(held.rstrip("b")) > most:
+        spark.conf.set(BATCH_SETTING, str(most))
+
+
 _SHIPPED: set[int] = set()
 
 
