@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from riverbed.llm.components import stored
 from riverbed.llm.words import FOLDED, Alphabet, Words, distinct, slices
 from riverbed.operators.partitioning import spread
-from riverbed.session import ship_package
+from riverbed.session import bound_batches, ship_package
 
 #: The models are fitted on about this many labelled documents at most, drawn by a hash of their ids.
 FIT_DOCUMENTS = 30_000
@@ -181,6 +181,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     documents are then alike.
     """
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), "good").where("id is not null and good is not null")
     chance = F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(max(known.count(), 1)))
     known = F.broadcast(known.where(chance < most).groupBy("id").agg(F.max("good").alias("good")))
@@ -209,6 +210,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
 
 def with_log_ratio(docs: DataFrame, model: RatioModel, text_col: str = "text", name: str = "log_ratio") -> DataFrame:
     """Add each document's log ratio; a column of the same name is replaced, a null text scores 0."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
