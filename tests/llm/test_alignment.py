@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from functools import cache
 from hashlib import sha256
 
 import pytest
@@ -17,6 +18,7 @@ def tokenizers():
     return default_tokenizers()
 
 
+@cache
 def _byte_level(token):
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
