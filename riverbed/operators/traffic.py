@@ -10,6 +10,8 @@ from riverbed.functions.iplog import on_blocklist
 _NUMBER = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 _IPV4 = rf"\A{_NUMBER}(?:\.{_NUMBER}){{3}}\z"
 MICROS_PER_DAY = 86_400_000_000
+#: Seconds of one client's records that a task counts at a time.
+BURST_BLOCK = 600
 
 
 def network_traffic(records: DataFrame) -> DataFrame:
@@ -64,3 +66,41 @@ def page_traffic(access_log: DataFrame, share: int = 95) -> DataFrame:
     reached = F.sum("n").over(whole.orderBy("bytes")) * 100 >= F.sum("n").over(whole) * share
     sizes = sizes.select("day", "page", F.when(reached, F.col("bytes")).alias("bytes"))
     return pages.join(sizes.groupBy("day", "page").agg(F.min("bytes").alias("p95_bytes")), ["day", "page"], "left")
+
+
+def request_bursts(records: DataFrame, seconds: int = 60, block: int = BURST_BLOCK) -> DataFrame:
+    """The busiest ``seconds`` of each client: (client, requests, peak, peak_start, blocked).
+
+    ``records`` has ``client`` and ``timestamp``, one row per request; those without a time
+    are left out. A burst starts at a request and ends before the same moment ``seconds``
+    later; of equal bursts the earliest counts. ``block`` is at least ``seconds``.
+
+    The requests in a burst are those before its end less those before its start, so one
+    ordered pass counts all of them. A client's time is cut into blocks, which different tasks
+    take; the first requests of a block also go to the one before, where bursts reach over.
+    """
+    span, length = seconds * 1_000_000, block * 1_000_000
+    at = F.unix_micros("timestamp").alias("at")
+    times = records.where("timestamp is not null").groupBy("client", at).agg(F.count(F.lit(1)).alias("n"))
+
+    def mark(block_no, moment, n, start):
+        return F.struct(block_no.alias("block"), moment.alias("moment"), n.alias("n"), start.alias("start"))
+
+    own, time, none = F.floor(F.col("at") / length), F.col("at"), F.lit(0).cast("long")
+    marks = F.array(mark(own, time, F.col("n"), time), mark(own, time + span, none, time))
+    earlier = F.array(mark(own - 1, time, F.col("n"), F.lit(None).cast("long")))
+    marks = F.when(time - own * length < span, F.concat(marks, earlier)).otherwise(marks)
+    marks = times.select("client", F.inline(marks))
+    # Counts what lies before a moment, without the moment itself.
+    before = Window.partitionBy("client", "block").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    marks = marks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where("start is not null")
+    load = (F.max("before") - F.min("before")).alias("load")
+    bursts = marks.groupBy("client", "block", "start").agg(F.sum("n").alias("n"), load)
+    found = bursts.groupBy("client").agg(F.sum("n").alias("requests"), F.max(F.struct("load", (-F.col("start")).alias("minus_start"))).alias("top"))
+    return found.select(
+        "client",
+        "requests",
+        F.col("top.load").alias("peak"),
+        F.timestamp_micros(-F.col("top.minus_start")).alias("peak_start"),
+        on_blocklist(F.substring_index("client", ".", 1)).alias("blocked"),
+    )

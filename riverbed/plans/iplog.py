@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.text import decode_utf8
 from riverbed.operators import accesslog, blocklist as B
 from riverbed.operators.partitioning import spread
-from riverbed.operators.traffic import network_traffic, page_traffic
+from riverbed.operators.traffic import network_traffic, page_traffic, request_bursts
 from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, load_topic, output_dir, run_dir
 from riverbed.sinks.topics import publish
 from riverbed.sources.logfiles import log_lines
@@ -145,6 +145,11 @@ def network_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network_traffic(_clients(spark, tables_dir))
 
 
+def request_bursts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client's busiest 60 seconds, to find floods from addresses that no blocklist names."""
+    return request_bursts(_clients(spark, tables_dir))
+
+
 def page_traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests, clients, errors and response sizes per page and day of the access log."""
     return page_traffic(access_log_table_job(spark, tables_dir, out_dir))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import struct
 
+import brute
 import pytest
 from riverbed.functions.encoding import bytes_to_long, long_to_bytes
 from riverbed.functions.iplog import ip_prefix
@@ -299,3 +301,15 @@ def test_only_the_asked_fields_are_decoded(spark):
     got = decode_packets(df, keep=["id"], fields=["speed", "gameOn"])
     assert got.columns == ["id", "speed", "gameOn"]
     assert tuple(got.first()) == (1, 10.0, 0)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 40])
+def test_large_logs_are_split_by_range(spark, size):
+    # Made up for the test, ill-formed bytes included: breaks and characters lie across the borders of ranges.
+    contents = [b"a\r\nb\rc\n\nd", b"\r\n\r\n", b"\n", b"\r\r\n\n\r", "één\r\nlöng €€ line\r".encode(), b"\xef\xbb\xbfx\xff\xe2\x82\r\ny\xe2", b"", None]
+    contents += [bytes(random.Random(seed).choices(b"\r\n\xe2\x82\xacab", k=50)) for seed in range(40)]
+    rows = [(f"f{n}", None if c is None else bytearray(c)) for n, c in enumerate(contents)]
+    rows.append(rows[4])
+    got = log_lines(spark.createDataFrame(rows, "path string, content binary"), range_bytes=size).collect()
+    want = [(path, n, None, line) for path, c in rows for n, line in enumerate(brute.log_lines(c), start=1)]
+    assert sorted((r.path, r.line_no, r.value) for r in got) == sorted((p, n, v) for p, n, _, v in want)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import brute
 import pytest
-from test_tables_reports import _entry, _utc
+from pyspark.sql import functions as F
+from test_tables_reports import _entry, _micros, _naive, _utc
 
+from riverbed.operators.traffic import request_bursts
 from riverbed.plans import iplog, wordcount
 
 
@@ -76,3 +79,35 @@ def test_trending_words(spark, tables):
             want[start + timedelta(day), word] = (now[word], before[word], pytest.approx(trend))
     rows = wordcount.trending_words_job(spark, tables).collect()
     assert {(r.day, r.word): (r["count"], r.previous, r.trend) for r in rows} == want and len(rows) == len(want)
+
+
+def _bursts(records, span=60_000_000):
+    times = defaultdict(list)
+    for client, t in records:
+        times[client].append(t)
+    out = set()
+    for client, found in times.items():
+        found.sort()
+        peak, start = max((bisect_left(found, t + span) - bisect_left(found, t), -t) for t in found)
+        out.add((client, len(found), peak, -start, client.split(".")[0] in brute.BLOCKLIST))
+    return out
+
+
+def test_request_bursts(spark, tables):
+    records = []
+    for r in brute.unique_records(tables, "iplog_topic"):
+        client = (brute.decode(r["value"]) or "").split(" ")[0]
+        if client:
+            records.append((client, _micros(r["timestamp"])))
+    rows = _naive(iplog.request_bursts_job(spark, tables), "peak_start").collect()
+    assert {tuple(r) for r in rows} == _bursts(records) and len(rows) == len(_bursts(records))
+
+
+@pytest.mark.parametrize("block", [60, 61, 600])
+def test_bursts_do_not_depend_on_blocks(spark, block):
+    # Made-up requests around the borders of blocks, some at the same moment and some before 1970.
+    seconds = [-61, -60, -1, 0, 0, 1, 59, 59.999999, 60, 61, 118, 119, 120, 599, 600, 601, 658, 659, 660, 661]
+    records = [(client, round(s * 1_000_000)) for client in ("10.1", "9") for s in seconds[len(client) % 4:]] + [("x", 5)]
+    df = spark.createDataFrame(records, "client string, t long").select("client", F.timestamp_micros("t").alias("timestamp"))
+    rows = _naive(request_bursts(df, block=block), "peak_start").collect()
+    assert {tuple(r) for r in rows} == _bursts(records)
