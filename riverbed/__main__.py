@@ -42,6 +42,9 @@ JOBS = {
     "log_files_blocklist_job": iplog.log_files_blocklist_job,
     "access_log_table_job": iplog.access_log_table_job,
     "client_sessions_job": iplog.client_sessions_job,
+    "request_bursts_job": iplog.request_bursts_job,
+    "network_traffic_job": iplog.network_traffic_job,
+    "page_traffic_job": iplog.page_traffic_job,
     "greet_users": greeting.greet_users,
     "greet_customers": greeting.greet_customers,
     "greeting_job": greeting.greeting_job,
@@ -61,6 +64,8 @@ JOBS = {
     "rig_summary": telemetry.rig_summary,
     "track_heatmap_job": telemetry.track_heatmap_job,
     "rig_lap_summary": telemetry.rig_lap_summary,
+    "lap_comparison_job": telemetry.lap_comparison_job,
+    "rig_live_state_stream": telemetry.rig_live_state_stream,
     "read_records": records.read_records,
     "publish_records": records.publish_records,
     "dedupe_redelivered_records": records.dedupe_redelivered_records,

@@ -13,6 +13,8 @@ GROUND_LIMIT = 1_000_000
 HEATMAP_FIELDS = ("gameOn", "posX", "posZ", "speed", "brake")
 
 LAP_FIELDS = ("gameOn", "speed", "lastLap", "currentRaceTime", "lapNumber")
+COMPARED_FIELDS = (*LAP_FIELDS, "travel", "currentLap")
+MARK_METRES = 100
 RESTART_SECONDS = 5
 BLOCK_OFFSETS = 1_000_000
 
@@ -93,8 +95,13 @@ def lap_summary(decoded: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
     than five seconds. A race-off packet counts for a lap only if the race-on packets
     around it share that lap. The lap time is what the next lap first reports as the last.
     """
+    return _summary(_placed(_readings(decoded), block))
+
+
+def _readings(decoded: DataFrame, *more: Column) -> DataFrame:
+    """What laps are told apart and summed up by, for each packet with a rig."""
     on = F.col("gameOn") == 1
-    packets = decoded.where("rig is not null").select(
+    return decoded.where("rig is not null").select(
         "partition",
         "rig",
         "offset",
@@ -103,9 +110,13 @@ def lap_summary(decoded: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
         F.when(on & finite("currentRaceTime"), F.col("currentRaceTime")).alias("time"),
         F.when(on & finite("speed"), F.col("speed")).alias("speed"),
         F.when(on & finite("lastLap"), F.col("lastLap")).alias("last_lap"),
+        *more,
     )
+
+
+def _summary(placed: DataFrame) -> DataFrame:
     race = ["partition", "rig", F.col("place.race").alias("race")]
-    laps = _placed(packets, block).groupBy(*race, F.col("place.lap").alias("lap")).agg(
+    laps = placed.groupBy(*race, F.col("place.lap").alias("lap")).agg(
         F.count(F.lit(1)).alias("packets"),
         (F.count_if("on") / F.count(F.lit(1))).alias("race_on_share"),
         F.max("speed").alias("top_speed"),
@@ -114,3 +125,51 @@ def lap_summary(decoded: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
     order = Window.partitionBy("partition", "rig", "race").orderBy("lap")
     lap_time = F.when(F.lead("lap").over(order) == F.col("lap") + 1, F.lead("reported").over(order))
     return laps.withColumn("lap_time", lap_time).drop("reported")
+
+
+def compare_laps(decoded: DataFrame, metres: int = MARK_METRES, block: int = BLOCK_OFFSETS) -> DataFrame:
+    """Each lap beside the best lap of its race, at marks every ``metres`` along the track.
+
+    ``decoded`` is as for :func:`lap_summary`, with ``COMPARED_FIELDS``. Returns (partition, rig, race,
+    lap, mark, seconds, speed, best_seconds, best_speed) for the marks that both laps reach. The best
+    lap has the smallest lap time above zero; a race without one gives no rows. Distance and
+    seconds start at the lap's first used position, and values at a mark lie on the line
+    between the packets around it. Race-off packets, readings that aren't finite and
+    positions off the ground aren't used; of packets at one position the earliest in the lap counts.
+    """
+    usable = (F.col("gameOn") == 1) & finite("currentLap") & finite("speed")
+    usable &= (F.col("travel") > -GROUND_LIMIT) & (F.col("travel") < GROUND_LIMIT)
+    point = F.when(usable, F.struct("travel", F.col("currentLap").alias("clock"), "speed")).alias("point")
+    placed = _placed(_readings(decoded, point), block)
+    race = ["partition", "rig", "race"]
+    laps = _summary(placed).where("lap_time > 0")
+    best = laps.groupBy(*race).agg(F.min(F.struct("lap_time", "lap"))["lap"].alias("best"))
+
+    points = placed.where("point is not null").groupBy("partition", "rig", "place", "point.travel")
+    points = points.agg(F.min(F.struct("point.clock", "point.speed")).alias("at"))
+    order = Window.partitionBy("partition", "rig", "place").orderBy("travel")
+    first = lambda value: F.first(value).over(order)
+    points = points.select(
+        *race[:2],
+        "place.race",
+        "place.lap",
+        (F.col("travel") - first("travel")).alias("from"),
+        (F.lead("travel").over(order) - first("travel")).alias("to"),
+        (F.col("at.clock") - first("at.clock")).alias("seconds"),
+        (F.lead("at.clock").over(order) - first("at.clock")).alias("next_seconds"),
+        F.col("at.speed").alias("speed"),
+        F.lead("at.speed").over(order).alias("next_speed"),
+    )
+    # Each packet answers for the marks from its own place up to the next packet; the last one for its place only.
+    low = F.greatest(F.ceil(F.col("from") / metres), F.lit(1))
+    high = F.coalesce(F.ceil(F.col("to") / metres) - 1, F.floor(F.col("from") / metres))
+    spans = points.withColumns({"low": low, "high": high}).where("low <= high")
+    marks = spans.withColumn("mark", F.explode(F.sequence(F.col("low") * metres, F.col("high") * metres, F.lit(metres).cast("long"))))
+    share = F.coalesce((F.col("mark") - F.col("from")) / (F.col("to") - F.col("from")), F.lit(0.0))
+    between = lambda name: (F.col(name) + F.coalesce((F.col(f"next_{name}") - F.col(name)) * share, F.lit(0.0))).alias(name)
+    marks = marks.select(*race, "lap", F.col("mark").cast("int").alias("mark"), between("seconds"), between("speed"))
+    marks = marks.join(best, race)
+    ensure_checkpoint_dir(decoded.sparkSession)
+    marks = marks.checkpoint()
+    fastest = marks.where("lap = best").select(*race, "mark", F.col("seconds").alias("best_seconds"), F.col("speed").alias("best_speed"))
+    return marks.drop("best").join(fastest, [*race, "mark"]).select(*race, "lap", "mark", "seconds", "speed", "best_seconds", "best_speed")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.telemetry import PACKET_MIN_BYTES
 from riverbed.functions.text import decode_utf8
-from riverbed.operators.races import HEATMAP_FIELDS, LAP_FIELDS, lap_summary, track_heatmap
+from riverbed.operators.races import COMPARED_FIELDS, HEATMAP_FIELDS, LAP_FIELDS, compare_laps, lap_summary, track_heatmap
 from riverbed.operators.telemetry import (
     RIG_FIELDS,
     decode_packets,
@@ -28,6 +28,7 @@ from riverbed.plans.tables import PACKET_TOPIC, RACE_TOPIC, TELEMETRY_OUTPUT, lo
 from riverbed.sinks.topics import append_lines, header_value, publish
 from riverbed.sources.deliveries import drop_copies
 from riverbed.sources.topics import RECORD_ID, dedupe_records, packets
+from riverbed.streaming.livestate import read_live_states, start_live_states
 from riverbed.streaming.telemetry import read_decoded, read_rendered, start_telemetry_stream
 
 MESSAGE_HEADERS = ("partition", "offset")
@@ -163,6 +164,11 @@ def rig_lap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lap_summary(_rig_fields(load(spark, tables_dir, RACE_TOPIC), LAP_FIELDS))
 
 
+def lap_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time and speed of every lap beside the best lap of its race, each 100 metres along the track."""
+    return compare_laps(_rig_fields(load(spark, tables_dir, RACE_TOPIC), COMPARED_FIELDS))
+
+
 def _run_stream(spark: SparkSession, tables_dir: str, out: str, **kwargs) -> None:
     start_telemetry_stream(
         load_stream(spark, tables_dir, PACKET_TOPIC), out, f"{out}/checkpoint", **kwargs
@@ -181,3 +187,10 @@ def telemetry_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     out = output_dir(spark, "telemetry-ingest-stream", out_dir)
     _run_stream(spark, tables_dir, out)
     return read_rendered(spark, out)
+
+
+def rig_live_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a table of every rig's newest state while the packet topic is read as a stream; that table."""
+    out = output_dir(spark, "rig-live-state-stream", out_dir)
+    start_live_states(load_stream(spark, tables_dir, PACKET_TOPIC), f"{out}/rigs", f"{out}/checkpoint").awaitTermination()
+    return read_live_states(spark, f"{out}/rigs")

@@ -1,7 +1,7 @@
-"""Reading the current counts of a running word count without going through all its history.
+"""Reading the current values of a stream's keys without going through all their history.
 
-Every so many micro-batches the latest counts are written as a snapshot, so a reader opens
-that and the batches since. The counts can also be read from the state of the stream.
+Every so many micro-batches the latest values are written as a snapshot, so a reader opens
+that and the batches since. Word counts can also be read from the state of their stream.
 """
 
 from __future__ import annotations
@@ -24,28 +24,30 @@ def _parts(folder: str) -> tuple[str, str]:
     return f"{folder}-snapshots", f"{folder}-snapshots-ready"
 
 
-def latest_updates(spark: SparkSession, folder: str, up_to: int | None = None) -> DataFrame:
+def latest_updates(
+    spark: SparkSession, folder: str, up_to: int | None = None, schema: str = SNAPSHOT_SCHEMA
+) -> DataFrame:
     """(key, value): the last update per key, from the newest snapshot and the batches after it."""
     snapshots, ready = _parts(folder)
-    updates = read_output(spark, folder, COUNT_UPDATES_SCHEMA).select("key", "value", "batch_id")
+    updates = read_output(spark, folder, schema).select("key", "value", "batch_id")
     done = read_output(spark, ready, "ready bigint")
     if up_to is not None:
         updates, done = updates.where(F.col("batch_id") <= up_to), done.where(F.col("ready") < up_to)
     newest = done.agg(F.max("ready")).first()[0]
     if newest is not None:
-        held = read_output(spark, snapshots, SNAPSHOT_SCHEMA).where(F.col("batch_id") == newest)
+        held = read_output(spark, snapshots, schema).where(F.col("batch_id") == newest)
         updates = updates.where(F.col("batch_id") > newest).unionByName(held)
     return updates.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
-def write_snapshot(spark: SparkSession, folder: str, batch_id: int) -> None:
+def write_snapshot(spark: SparkSession, folder: str, batch_id: int, schema: str = SNAPSHOT_SCHEMA) -> None:
     """Merge the newest snapshot and the batches up to ``batch_id`` into a new snapshot.
 
     It is listed once it is whole, so that readers never see a part of it. Earlier
     batches and snapshots stay as they are.
     """
     snapshots, ready = _parts(folder)
-    write_batch_dir(latest_updates(spark, folder, up_to=batch_id), snapshots, batch_id)
+    write_batch_dir(latest_updates(spark, folder, batch_id, schema), snapshots, batch_id)
     spark.range(batch_id, batch_id + 1, 1, 1).toDF("ready").write.mode("append").parquet(ready)
 
 

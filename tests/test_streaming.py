@@ -233,3 +233,29 @@ def test_snapshots_and_state_hold_the_latest_counts(spark):
     # The snapshot after batch 3 and batch 4 are all that is opened.
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "(batch_id#" in plan and "> 3)" in plan and "= 3)" in plan
+
+
+def test_live_states_across_restarts(spark):
+    from datetime import datetime
+
+    from riverbed.streaming.livestate import read_live_states, start_live_states
+
+    work = work_dir(spark, "test-live")
+    assert read_live_states(spark, f"{work}/rigs").count() == 0
+    # Made-up packets: only the number of the race position differs; one is too short and one has no key.
+    packet = lambda place, size=323: bytearray(314) + bytearray([place]) + bytearray(size - 315)
+    day = lambda n: datetime(2026, 5, n)
+    waves = [
+        [(b"a", 0, 5, day(4), packet(1)), (b"a", 1, 1, day(4), packet(2)), (b"b", 0, 6, day(4), packet(3))],
+        # An earlier packet that arrives late, and a newer one with an earlier time.
+        [(b"a", 0, 2, day(9), packet(4)), (b"b", 0, 8, day(3), packet(5)), (None, 0, 9, day(4), packet(6))],
+        [(b"b", 0, 8, day(3), packet(5)), (b"a", 0, 10, day(9), packet(7, 322)), (b"A", 0, 11, day(4), packet(8))],
+    ]
+    for wave in waves:
+        rows = [(bytearray(k) if k else None, v, "telemetry-raw", p, o, t, 0) for k, p, o, t, v in wave]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        stream = read_topic(spark, f"{work}/landing", stream=True)
+        start_live_states(stream, f"{work}/rigs", f"{work}/ck", snapshot_every=2).awaitTermination()
+    got = read_live_states(spark, f"{work}/rigs")
+    assert {(r.rig, r.partition, r.offset, r.racePos) for r in got.collect()} == {("a", 0, 5, 1), ("a", 1, 1, 2), ("b", 0, 8, 5), ("A", 0, 11, 8)}
+    assert got.where("rig = 'b' and date(seen_at) = '2026-05-03'").count() == 1

@@ -11,7 +11,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 from riverbed.operators.accesslog import access_log_fields, client_sessions, is_well_formed
-from riverbed.operators.races import LAP_FIELDS, lap_summary
+from riverbed.operators.races import COMPARED_FIELDS, LAP_FIELDS, compare_laps, lap_summary
 from riverbed.plans import iplog, telemetry, wordcount
 
 LINE = re.compile(
@@ -132,8 +132,8 @@ def test_track_heatmap(spark, tables):
         assert math.isclose(r.braking_share, sum(p["brake"] > 0 for p in found) / len(found))
 
 
-def _laps(packets):
-    """Laps of (partition, rig, offset, fields) rows."""
+def _laps(packets, driven=None):
+    """Laps of (partition, rig, offset, fields) rows; their race-on packets go into ``driven``."""
     rigs = defaultdict(list)
     for partition, rig, offset, p in packets:
         if rig is not None:
@@ -165,6 +165,8 @@ def _laps(packets):
         for (race, lap), found in laps.items():
             on = [p for p in found if p["gameOn"] == 1]
             following = [p["lastLap"] for p in laps.get((race, lap + 1), []) if p["gameOn"] == 1 and _finite(p["lastLap"])]
+            if driven is not None:
+                driven[(partition, rig, race, lap)] = on
             top = max((p["speed"] for p in on if _finite(p["speed"])), default=None)
             out[(partition, rig, race, lap)] = (len(found), len(on) / len(found), top, following[0] if following else None)
     return out
@@ -196,6 +198,62 @@ def test_laps_do_not_depend_on_blocks(spark, block):
     assert _by_lap(lap_summary(df, block)) == _laps(packets)
 
 
+def _track(packets):
+    """(metres, seconds, speed) along one lap."""
+    points = {}
+    for p in packets:
+        if _finite(p["currentLap"]) and _finite(p["speed"]) and abs(p["travel"]) < 1e6:
+            at = (p["currentLap"], p["speed"])
+            points[p["travel"]] = min(at, points.get(p["travel"], at))
+    rows = [(metres, *at) for metres, at in sorted(points.items())]
+    return [(m - rows[0][0], s - rows[0][1], v) for m, s, v in rows]
+
+
+def _at_mark(track, mark):
+    for (m, *a), (n, *b) in zip(track, track[1:]):
+        if m <= mark <= n:
+            return [x + (y - x) * (mark - m) / (n - m) for x, y in zip(a, b)]
+
+
+def _compared(packets):
+    driven, out = {}, {}
+    laps = _laps(packets, driven)
+    tracks = {lap: _track(on) for lap, on in driven.items()}
+    for lap, track in tracks.items():
+        times = [(found[3], other) for other, found in laps.items() if other[:3] == lap[:3] and (found[3] or 0) > 0]
+        best = tracks[min(times)[1]] if times else []
+        for mark in range(100, int(min(track[-1][0], best[-1][0])) + 1, 100) if track and best else ():
+            out[(*lap, mark)] = _at_mark(track, mark) + _at_mark(best, mark)
+    return out
+
+
+def _same_comparison(rows, want):
+    assert {tuple(r[:5]) for r in rows} == set(want) and len(rows) == len(want)
+    for r in rows:
+        assert r[5:] == pytest.approx(want[tuple(r[:5])], rel=1e-9, abs=1e-9)
+
+
+def test_lap_comparison(spark, tables):
+    packets = [(r["partition"], brute.decode(r["key"]), r["offset"], p) for r, p in _decoded(tables, "race_topic")]
+    _same_comparison(telemetry.lap_comparison_job(spark, tables).collect(), _compared(packets))
+
+
+def test_lap_comparison_edges(spark):
+    # Invented laps: marks on packets, a car that stands still or rolls back, gaps, bad readings, one packet only.
+    nan, packets = float("nan"), []
+    travels = [[0, 100, 100, 350, 340, 400], [400, 500, nan, 650, 2e6, 900], [900, 905, 1300.5], [1400], [1500, 1600]]
+    for lap, places in enumerate(travels):
+        for n, travel in enumerate(places):
+            p = {"gameOn": 1, "speed": n * 1.5, "lastLap": [0.0, 50.0, 40.0, 40.0, nan][lap], "currentRaceTime": lap * 60.0 + n}
+            packets.append((0, "a", len(packets), p | {"lapNumber": lap, "travel": float(travel), "currentLap": float(n * n)}))
+    rows = [(a, b, c, *(p[f] for f in COMPARED_FIELDS)) for a, b, c, p in packets]
+    kinds = {"gameOn": "int", "lapNumber": "int"}
+    df = spark.createDataFrame(rows, "partition int, rig string, offset long, " + ", ".join(f"{f} {kinds.get(f, 'double')}" for f in COMPARED_FIELDS))
+    want = _compared(packets)
+    assert len(want) > 5
+    _same_comparison(compare_laps(df, block=4).collect(), want)
+
+
 def test_feed_keywords(spark, tables):
     feeds = defaultdict(Counter)
     for r in brute.unique_records(tables, "text_topic"):

@@ -7,6 +7,7 @@ import math
 import brute
 import pytest
 from riverbed.functions.telemetry import FIELD_NAMES
+from riverbed.streaming.livestate import STATE_FIELDS
 from riverbed.plans import telemetry
 
 
@@ -83,6 +84,20 @@ def test_decode_stream_equals_batch(spark, tables, expected):
     assert sorted((r.partition, r.offset) for r in ingest) == sorted(expected)
 
 
+def test_live_states(spark, tables):
+    newest = {}
+    for r in brute.unique_records(tables, "packet_topic"):
+        if r["key"] is not None and r["value"] is not None and len(r["value"]) >= 323:
+            rig = (r["partition"], bytes(r["key"]))
+            newest[rig] = max(newest.get(rig, r), r, key=lambda x: x["offset"])
+    rows = {(r.partition, r.offset): r for r in telemetry.rig_live_state_stream(spark, tables).collect()}
+    assert set(rows) == {(r["partition"], r["offset"]) for r in newest.values()}
+    for r in newest.values():
+        got, want = rows[r["partition"], r["offset"]], brute.decode_packet(bytes(r["value"]))
+        assert got.rig == brute.decode(r["key"])
+        assert all(brute.same_float(got[name], want[name]) for name in STATE_FIELDS)
+
+
 def test_nan_speed_is_json_null(spark, tables, expected):
     nan_keys = [k for k, v in expected.items() if math.isnan(v["speed"])]
     if not nan_keys:
