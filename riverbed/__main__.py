@@ -40,6 +40,7 @@ JOBS = {
     "ip_blocklist_filter_stream": iplog.ip_blocklist_filter_stream,
     "ingest_log_lines": iplog.ingest_log_lines,
     "log_files_blocklist_job": iplog.log_files_blocklist_job,
+    "prefix_table_job": iplog.prefix_table_job,
     "access_log_table_job": iplog.access_log_table_job,
     "client_sessions_job": iplog.client_sessions_job,
     "request_bursts_job": iplog.request_bursts_job,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.text import decode_utf8
 from riverbed.operators import accesslog, blocklist as B
 from riverbed.operators.partitioning import spread
+from riverbed.operators.prefixtable import filter_landed, land_by_prefix
 from riverbed.operators.traffic import network_traffic, page_traffic, request_bursts
 from riverbed.plans.tables import IPLOG_INPUT, IPLOG_OUTPUT, IPLOG_TOPIC, load, load_stream, load_topic, output_dir, run_dir
 from riverbed.sinks.topics import publish
@@ -110,6 +111,16 @@ def log_files_blocklist_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return kept
 
 
+def prefix_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the log topic ordered by prefix, and take the blocklisted records from that table.
+
+    Later filters with other lists read the same table, and only the parts that may match.
+    """
+    table = f"{run_dir(output_dir(spark, 'prefix-table', out_dir))}/log"
+    land_by_prefix(load(spark, tables_dir, IPLOG_TOPIC), table)
+    return filter_landed(spark, table)
+
+
 def access_log_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the log topic as a typed table, one row per well-formed record; the written table.
 

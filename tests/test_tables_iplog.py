@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import brute
+from riverbed.operators.prefixtable import filter_landed, land_by_prefix, landed_records
 from riverbed.plans import iplog
 
 
@@ -28,6 +29,7 @@ def test_filter_blocklisted_and_job(spark, tables):
     assert got == want
     job = sorted(tuple(r) for r in iplog.ip_blocklist_filter_job(spark, tables).collect())
     assert job == want
+    assert sorted(tuple(r) for r in iplog.prefix_table_job(spark, tables).collect()) == want
 
 
 def test_semi_join_and_hits(spark, tables):
@@ -81,3 +83,17 @@ def test_ip_filter_events(spark, tables):
             want.append((e["event_id"], line))
     got = sorted(tuple(r) for r in iplog.ip_filter_events(spark, tables).collect())
     assert got == sorted(want)
+
+
+def test_prefix_table_reads_a_fraction(spark, tables, tmp_path):
+    raw = spark.read.parquet(f"{tables}/iplog_topic.parquet")
+    land_by_prefix(raw, f"{tmp_path}/log", files=16)
+    total, records = raw.count(), _log_records(tables)
+    for prefix in ("10", "198", "no such prefix"):
+        want = {(r["partition"], r["offset"]) for r in records if brute.prefix(brute.decode(r["value"])) == prefix}
+        assert {(r.partition, r.offset) for r in filter_landed(spark, f"{tmp_path}/log", [prefix]).collect()} == want
+        found = landed_records(spark, f"{tmp_path}/log", [prefix])
+        rows = len(found.collect())
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        # Besides the rows that match, at most the rest of the two files at the ends of their range.
+        assert rows <= scan.metrics().apply("numOutputRows").value() <= rows + total * 3 / 16
