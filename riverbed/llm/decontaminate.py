@@ -227,9 +227,14 @@ def find_benchmark_text(
     """
     spark = index.sparkSession
     ship_package(spark)
-    found = index.withColumn("found", F.lit(None).cast(_FOUND))
-    for windows in _passes(benchmark, id_col, text_col, phrase_words, pass_words):
-        found = found.mapInArrow(_matcher(spark.sparkContext.broadcast(windows), near_words), found.schema)
+    parts = [spark.sparkContext.broadcast(windows) for windows in _passes(benchmark, id_col, text_col, phrase_words, pass_words)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All passes in one Python worker; a step of its own for each would keep as many workers in memory."""
+        for windows in parts:
+            batches = _matcher(windows, near_words)(batches)
+        return _summaries(batches)
+
     schema = T.StructType(
         [
             T.StructField("id", index.schema["ids"].dataType.elementType),
@@ -239,7 +244,7 @@ def find_benchmark_text(
             T.StructField("near_items", T.ArrayType(T.StringType())),
         ]
     )
-    return found.select("ids", "bounds", "found").mapInArrow(_summaries, schema)
+    return index.withColumn("found", F.lit(None).cast(_FOUND)).mapInArrow(run, schema)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

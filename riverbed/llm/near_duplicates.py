@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 #: 40 bands of 6 registers miss a pair of similarity 0.8 once in 190,000 times.
 BANDS, BAND_ROWS = 40, 6
 BLOCK_TEXTS = 400
+#: Text that is signed at a time: drawing arrivals takes several hundred bytes for each byte of text.
+SIGNED_BYTES = 1 << 17
 
 
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +74,7 @@ def signatures(owner: np.ndarray, prints: np.ndarray, weights: np.ndarray, texts
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SIGNED_BYTES):
         owner, prints, _ = shingles(Words(part.column("text"), PLAIN))
         signed = signatures(owner, prints, np.ones(len(prints)), part.num_rows, BANDS * BAND_ROWS)
         rows = signed.reshape(-1, BANDS, BAND_ROWS)

@@ -60,3 +60,10 @@ def test_empty_tables(spark, docs_of):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in benchmark_hits(docs_of(["a b"]), none).collect()] == [0]
     assert benchmark_hits(docs_of([]), none).count() == 0
+
+
+def test_search_keeps_one_worker_per_task(spark, docs_of, capsys):
+    """Each Python step in a row would hold a worker of its own, however many passes there are."""
+    benchmark = spark.createDataFrame([(1, "one two three"), (2, "four five")], "item_id long, text string")
+    find_benchmark_text(build_index(docs_of(["one two three"])), benchmark, pass_words=1).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1

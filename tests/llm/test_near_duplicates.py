@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from riverbed.llm.components import components
-from riverbed.llm.near_duplicates import near_duplicates, shingles, signatures
+from riverbed.llm.near_duplicates import _bands, near_duplicates, shingles, signatures
 from riverbed.llm.words import PLAIN, Words
 
 
@@ -109,3 +110,17 @@ def test_components_of_paths(spark):
     expected = {n: r for n, r in classes(links, nodes).items() if n != r}
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == expected and len(found) == len(expected)
+
+
+def test_signing_needs_little_memory():
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randint(0, 50_000)}" for _ in range(170)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], names=["copy", "text"])
+    tracemalloc.start()
+    try:
+        signed = sum(part.num_rows for part in _bands(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert signed == 1000
+    assert peak < 100e6
